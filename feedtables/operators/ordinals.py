@@ -26,7 +26,7 @@ DEFAULT_BLOCK_LINES = 1 << 20
 
 def assign_ordinals(
     lines: DataFrame,
-    file_keys: DataFrame,
+    file_keys: DataFrame | None,
     name: str = "ordinal",
     *,
     file_order: Sequence[str] = ("file_name",),
@@ -37,20 +37,23 @@ def assign_ordinals(
 
     Order: files by ``file_order`` columns of ``file_keys`` (then file_id),
     rows within a file by ``line_order``.  ``lines`` needs file_id and
-    line_no; ``file_keys`` has one row per file_id.  Apply it after a filter
-    to number only the rows that pass.
+    line_no; ``file_keys`` has one row per file_id, or is None to order files
+    by file_id alone.  Apply it after a filter to number only the rows that
+    pass.
     """
     block = F.expr(f"line_no div {int(block_lines)}")
     tagged = lines.withColumn("_block", block)
     counts = tagged.groupBy("file_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    keys = file_keys.select("file_id", *file_order)
+    if file_keys is None:
+        file_order = ()
+    else:
+        counts = counts.join(file_keys.select("file_id", *file_order), "file_id", "left")
     ordered: list[Column] = [F.col(c).asc_nulls_last() for c in file_order]
     before = Window.orderBy(*ordered, F.col("file_id"), F.col("_block")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = (
-        counts.join(keys, "file_id", "left")
-        .select("file_id", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+        counts.select("file_id", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     )
     within = Window.partitionBy("file_id", "_block").orderBy(*line_order)
     return (
