@@ -43,56 +43,51 @@ def keep_record_type(lines: DataFrame, marker: str = SCHEDULE) -> DataFrame:
     return lines.where(F.col("value").contains(marker))
 
 
-def record_label(id_col: str = "id") -> Column:
-    """Text naming a record in error messages."""
+def record_label() -> Column:
+    """Text naming a record in error messages: its file and line position."""
     return F.format_string(
-        "record %s (file_id %s, line_no %s)",
-        F.col(id_col).cast("string"),
+        "record at file_id %s, line_no %s (line_id %s)",
         F.col("file_id").cast("string"),
         F.col("line_no").cast("string"),
+        F.col("line_id").cast("string"),
     )
 
 
-def fault(what: str, id_col: str = "id") -> Column:
-    return F.concat(F.lit(f"bad {what} in schedule "), record_label(id_col))
+def fault(what: str) -> Column:
+    return F.concat(F.lit(f"bad {what} in schedule "), record_label())
 
 
-def numbered_records(
-    lines: DataFrame, files: DataFrame, *, marker: str = SCHEDULE, strict: bool = True
-) -> DataFrame:
-    """Kept lines numbered in feed order and parsed: id, line_id, file_id, line_no, record.
+def parse_records(lines: DataFrame, *, marker: str = SCHEDULE, strict: bool = True) -> DataFrame:
+    """Kept lines parsed: line_id, file_id, line_no and ``record``.
 
-    Feed order is files by file_name, then line_no.  ``record`` is the value
-    under the top-level ``marker`` key (NULL when absent).  With ``strict``, a
-    kept line that is not JSON fails the job.
+    ``record`` is the value under the top-level ``marker`` key (NULL when
+    absent).  With ``strict``, a kept line that is not JSON fails the job.
     """
-    kept = keep_record_type(lines, marker)
-    numbered = assign_ordinals(kept, files, "id")
     parsed = json.parse(F.col("value")) if strict else json.try_parse(F.col("value"))
-    return numbered.select(
-        "id", "line_id", "file_id", "line_no", json.unwrap(parsed, marker).alias("record")
+    return keep_record_type(lines, marker).select(
+        "line_id", "file_id", "line_no", json.unwrap(parsed, marker).alias("record")
     )
 
 
-def parent_fields(record: Column, id_col: str = "id") -> list[Column]:
+def parent_fields(record: Column) -> list[Column]:
     """The six non-id parent columns; bad or missing dates raise."""
     texts = [json.optional_string(record, p).alias(n) for n, p in PARENT_TEXT_PATHS.items()]
     start = dates.required_date(
-        json.optional_string(record, "schedule_start_date"), fault("schedule_start_date", id_col)
+        json.optional_string(record, "schedule_start_date"), fault("schedule_start_date")
     )
     end = dates.required_date(
-        json.optional_string(record, "schedule_end_date"), fault("schedule_end_date", id_col)
+        json.optional_string(record, "schedule_end_date"), fault("schedule_end_date")
     )
     return texts + [start.alias("schedule_start_date"), end.alias("schedule_end_date")]
 
 
-def calling_points(record: Column, id_col: str = "id") -> Column:
+def calling_points(record: Column) -> Column:
     """array<struct<tiploc, departure, arrival>> of the record's calling points.
 
     Empty unless schedule_location is an array of objects only.  A calling
     point whose tiploc_code is not a JSON string raises.
     """
-    message = fault("tiploc_code", id_col)
+    message = fault("tiploc_code")
     return F.transform(
         json.object_array(record, LOCATIONS_PATH),
         lambda e: F.struct(
@@ -103,31 +98,41 @@ def calling_points(record: Column, id_col: str = "id") -> Column:
     )
 
 
-def project_services(records: DataFrame) -> DataFrame:
-    """One parent row per record (no dedup, no start/end order check)."""
-    return records.select("id", *parent_fields(F.col("record")))
+def _numbered(extracted: DataFrame, files: DataFrame | None, file_order: tuple[str, ...]) -> DataFrame:
+    return assign_ordinals(extracted, files, "id", file_order=file_order)
+
 
+def numbered_parents(
+    lines: DataFrame, files: DataFrame | None, *, file_order: tuple[str, ...] = ("file_name",)
+) -> DataFrame:
+    """Parent rows of every kept line, ids in feed order; calling points are never read.
 
-def explode_segments(records: DataFrame) -> DataFrame:
-    """One child row per calling point; records without any give no rows."""
-    return records.select(
-        F.col("id").alias("service_id"), F.inline(calling_points(F.col("record")))
+    Every field is extracted map-side, so the ordinal shuffle carries typed
+    columns, not JSON, and nothing downstream re-reads the record.
+    """
+    extracted = parse_records(lines).select(
+        "line_id", "file_id", "line_no", *parent_fields(F.col("record"))
     )
+    return _numbered(extracted, files, file_order)
 
 
-def split_parent_child(records: DataFrame) -> DataFrame:
-    """Nested frame: parent columns plus ``children``, from one parse per record.
+def nested_schedules(
+    lines: DataFrame, files: DataFrame | None, *, file_order: tuple[str, ...] = ("file_name",)
+) -> DataFrame:
+    """Parent columns plus ``children`` from one parse per kept line, ids in feed order.
 
-    Also keeps line_id, file_id and line_no to locate each record.
+    Also keeps line_id, file_id and line_no to locate each record.  Parents
+    and children come from the same row, so the two relations always agree
+    on ids, and a parent without calling points keeps an empty array.
     """
-    return records.select(
-        *PARENT_COLUMNS[:1],
-        *parent_fields(F.col("record")),
-        calling_points(F.col("record")).alias("children"),
+    extracted = parse_records(lines).select(
         "line_id",
         "file_id",
         "line_no",
+        *parent_fields(F.col("record")),
+        calling_points(F.col("record")).alias("children"),
     )
+    return _numbered(extracted, files, file_order)
 
 
 def parents_of(nested: DataFrame) -> DataFrame:
@@ -141,3 +146,17 @@ def children_of(nested: DataFrame) -> DataFrame:
 def parents_with_children(nested: DataFrame) -> DataFrame:
     """Each parent joined to each of its children, or once with NULL child columns."""
     return nested.select(*PARENT_COLUMNS, F.inline_outer("children")).select(*JOINED_COLUMNS)
+
+
+def rows_where_present(df: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not NULL, the value computed once per row.
+
+    A plain filter on a column derived from parsed JSON is pushed below the
+    projection that derives it, with the derivation inlined into the
+    predicate, which then re-parses each line many times.  Emitting each row
+    zero or one times from a generator keeps the projection below it intact.
+    """
+    others = [c for c in df.columns if c != column]
+    row = F.struct(*[F.col(c) for c in df.columns])
+    kept = F.filter(F.array(F.when(F.col(column).isNotNull(), row)), lambda r: r.isNotNull())
+    return df.select(F.inline(kept)).select(*others, column).select(*df.columns)

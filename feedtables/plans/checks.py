@@ -56,10 +56,10 @@ def _schedule_records_lenient(lines: DataFrame) -> DataFrame:
 
 def lenient_date_report(spark: SparkSession, folder: str) -> DataFrame:
     """Date texts that are not the plain yyyy-MM-dd form of their lenient parse."""
-    lines = schedules.keep_record_type(FeedTables(spark, folder).feed_lines)
-    rec = json.unwrap(json.parse(F.col("value")), SCHEDULE)
+    recs = schedules.parse_records(FeedTables(spark, folder).feed_lines)
+    rec = F.col("record")
     fields = ["schedule_start_date", "schedule_end_date"]
-    texts = lines.select(
+    texts = recs.select(
         "line_id",
         F.explode(
             F.array(*[
@@ -70,9 +70,12 @@ def lenient_date_report(spark: SparkSession, folder: str) -> DataFrame:
     ).select("line_id", "t.field", "t.raw_text")
     message = F.format_string("bad %s at line_id %s", F.col("field"), F.col("line_id").cast("string"))
     parsed = texts.withColumn("parsed_date", dates.required_date(F.col("raw_text"), message))
-    return parsed.where(
-        F.col("raw_text") != F.date_format("parsed_date", "yyyy-MM-dd")
-    ).select("line_id", "field", "raw_text", "parsed_date")
+    flagged = parsed.withColumn(
+        "_not_plain", F.when(F.col("raw_text") != F.date_format("parsed_date", "yyyy-MM-dd"), F.lit(True))
+    )
+    return schedules.rows_where_present(flagged, "_not_plain").select(
+        "line_id", "field", "raw_text", "parsed_date"
+    )
 
 
 def _too_long(value: Column, width: int) -> Column:
@@ -146,9 +149,10 @@ def fault_reason(parsed: Column, record: Column) -> Column:
 def quarantine_schedule_records(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule lines of both extracts that the import would reject, with one reason."""
     recs = _schedule_records_lenient(FeedTables(spark, folder).all_lines)
-    return recs.select(
+    flagged = recs.select(
         "line_id", "file_id", "line_no", fault_reason(F.col("parsed"), F.col("record")).alias("reason")
-    ).where(F.col("reason").isNotNull())
+    )
+    return schedules.rows_where_present(flagged, "reason")
 
 
 def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:

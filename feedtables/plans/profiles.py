@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedtables.feed import SCHEDULE, FeedTables
 from feedtables.functions import json
 from feedtables.operators import schedules
-from feedtables.plans.records import explode_segments, records
+from feedtables.plans.records import explode_segments, schedules_nested
 
 QUANTILES = [0.5, 0.9, 0.99, 1.0]
 
@@ -60,7 +60,7 @@ def approx_distinct_uids(spark: SparkSession, folder: str, rsd: float = 0.01) ->
 
 def approx_calls_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of calling points per service; q = 1.0 is the exact maximum."""
-    nested = schedules.split_parent_child(records(spark, folder))
+    nested = schedules_nested(spark, folder)
     n = F.size("children")
     stats = nested.agg(
         F.percentile_approx(n, QUANTILES, accuracy).alias("qs"), F.max(n).alias("top")

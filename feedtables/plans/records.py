@@ -88,22 +88,23 @@ def serialize_json(spark: SparkSession, folder: str) -> DataFrame:
     return _kept_parsed(spark, folder).select("line_id", json.compact(F.col("record")).alias("json"))
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
-    """Schedule records of the full extract numbered in feed order."""
+def schedules_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule records of the full extract with children, numbered in feed order."""
     t = FeedTables(spark, folder)
-    return schedules.numbered_records(t.feed_lines, t.files)
+    return schedules.nested_schedules(t.feed_lines, t.files)
 
 
 def project_service(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-column parent rows of the full extract, ids in feed order."""
-    return schedules.project_services(records(spark, folder))
+    t = FeedTables(spark, folder)
+    return schedules.parents_of(schedules.numbered_parents(t.feed_lines, t.files))
 
 
 def explode_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows (service_id, tiploc, departure, arrival) of the full extract."""
-    return schedules.explode_segments(records(spark, folder))
+    return schedules.children_of(schedules_nested(spark, folder))
 
 
 def split_parent_child(spark: SparkSession, folder: str) -> DataFrame:
     """Parents joined to their children from one parse; childless parents kept."""
-    return schedules.parents_with_children(schedules.split_parent_child(records(spark, folder)))
+    return schedules.parents_with_children(schedules_nested(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from feedtables.feed import FeedTables
 from feedtables.operators import schedules, tables
-from feedtables.plans.records import explode_segments, project_service, records
+from feedtables.plans.records import explode_segments, project_service, schedules_nested
 
 TEXT_COLUMNS = ["uid", "train_category", "train_service_code", "scheduleDayRuns"]
 DATE_COLUMNS = ["schedule_start_date", "schedule_end_date"]
@@ -42,9 +42,11 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_before_start_services(spark: SparkSession, folder: str) -> DataFrame:
     """Parents of a new import whose end date is before their start date."""
-    return project_service(spark, folder).where(
-        F.col("schedule_end_date") < F.col("schedule_start_date")
-    ).select("id", "uid", *DATE_COLUMNS)
+    parents = project_service(spark, folder).select(
+        "id", "uid", *DATE_COLUMNS,
+        F.when(F.col("schedule_end_date") < F.col("schedule_start_date"), F.lit(True)).alias("_reversed"),
+    )
+    return schedules.rows_where_present(parents, "_reversed").drop("_reversed")
 
 
 def orphan_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +133,7 @@ def reconcile_loaded_segments(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_services_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tables after replacing every stored parent (and its children) by the new one with its id."""
     t = FeedTables(spark, folder)
-    nested = schedules.split_parent_child(records(spark, folder))
+    nested = schedules_nested(spark, folder)
     new_parents = schedules.parents_of(nested).withColumnRenamed("scheduleDayRuns", "scheduledayruns")
     new_children = schedules.children_of(nested)
     new_ids = new_parents.select("id")
