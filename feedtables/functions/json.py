@@ -40,7 +40,13 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.startswith(json_type(v), F.lit("OBJECT")), F.lit(False))
+    """True when the variant is a JSON object.
+
+    Cast to an empty struct, which looks at the value's type only;
+    ``schema_of_variant`` would walk and merge the schema of the whole
+    object, calling points included.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def unwrap(v: Column, key: str) -> Column:
@@ -54,7 +60,7 @@ def unwrap(v: Column, key: str) -> Column:
 def optional_string(v: Column, path: str) -> Column:
     """The JSON string at ``path``; missing, null or non-string gives NULL."""
     field = at(v, path)
-    return F.when(json_type(field) == F.lit("STRING"), field.cast("string"))
+    return F.when(~is_object(field) & (json_type(field) == F.lit("STRING")), field.cast("string"))
 
 
 def required_string(v: Column, path: str, message: Column) -> Column:

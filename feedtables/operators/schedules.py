@@ -81,17 +81,19 @@ def parent_fields(record: Column) -> list[Column]:
     return texts + [start.alias("schedule_start_date"), end.alias("schedule_end_date")]
 
 
-def calling_points(record: Column) -> Column:
+def calling_points(record: Column, strict: bool = True) -> Column:
     """array<struct<tiploc, departure, arrival>> of the record's calling points.
 
-    Empty unless schedule_location is an array of objects only.  A calling
-    point whose tiploc_code is not a JSON string raises.
+    Empty unless schedule_location is an array of objects only.  With
+    ``strict``, a calling point whose tiploc_code is not a JSON string
+    raises; otherwise its tiploc is NULL.
     """
     message = fault("tiploc_code")
     return F.transform(
         json.object_array(record, LOCATIONS_PATH),
         lambda e: F.struct(
-            json.required_string(e, "tiploc_code", message).alias("tiploc"),
+            (json.required_string(e, "tiploc_code", message) if strict
+             else json.optional_string(e, "tiploc_code")).alias("tiploc"),
             json.optional_string(e, "departure").alias("departure"),
             json.optional_string(e, "arrival").alias("arrival"),
         ),

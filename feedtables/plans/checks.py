@@ -121,8 +121,13 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fault_reason(parsed: Column, record: Column) -> Column:
-    """The first reason the parent/child import would reject a schedule line, or NULL."""
+def fault_reason(parsed: Column, record: Column, end_optional: Column | None = None) -> Column:
+    """The first reason the parent/child import would reject a schedule line, or NULL.
+
+    Where ``end_optional`` is true (a Delete in an update), a missing or bad
+    end date is no fault.
+    """
+    end_ok = end_optional if end_optional is not None else F.lit(False)
     start = dates.lenient_date(json.optional_string(record, "schedule_start_date"))
     end = dates.lenient_date(json.optional_string(record, "schedule_end_date"))
     points = json.object_array(record, schedules.LOCATIONS_PATH)
@@ -140,7 +145,7 @@ def fault_reason(parsed: Column, record: Column) -> Column:
         F.when(parsed.isNull(), F.lit("malformed_json"))
         .when(~json.is_object(record), F.lit("not_a_schedule"))
         .when(start.isNull(), F.lit("bad_start_date"))
-        .when(end.isNull(), F.lit("bad_end_date"))
+        .when(end.isNull() & ~F.coalesce(end_ok, F.lit(False)), F.lit("bad_end_date"))
         .when(bad_tiploc, F.lit("bad_tiploc"))
         .when(wide_record | wide_point, F.lit("too_wide"))
     )
