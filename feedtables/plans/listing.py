@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedtables.feed import FeedTables
 from feedtables.functions.text import numbered_line
 from feedtables.operators.ordinals import assign_ordinals
+from feedtables.session import staging_path
+from feedtables.sinks.text import write_text_lines
 
 
 def number_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
@@ -69,3 +71,16 @@ def number_document_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("line_no").cast("int").alias("line_no"),
         numbered_line(F.col("id"), F.col("line")).alias("line"),
     )
+
+
+def write_numbered_listing(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the numbered listing as text under ``out``, lines in id order."""
+    write_text_lines(numbered_listing(spark, folder), out, order_by="id", value="line")
+
+
+def sink_text_lines(spark: SparkSession, folder: str, *, ordered: bool = True) -> DataFrame:
+    """Write every full-extract line as a text line (in line_id order) and read the folder back."""
+    out = staging_path(spark, "text-lines")
+    lines = FeedTables(spark, folder).feed_lines.select("line_id", "value")
+    write_text_lines(lines, out, order_by="line_id" if ordered else None)
+    return spark.read.text(out).select("value")
