@@ -38,11 +38,11 @@ class FeedTables:
 
     @property
     def feed_lines(self) -> DataFrame:
-        return self.table("feed_lines")
+        return spread_lines(self.table("feed_lines"))
 
     @property
     def update_lines(self) -> DataFrame:
-        return self.table("update_lines")
+        return spread_lines(self.table("update_lines"))
 
     @property
     def all_lines(self) -> DataFrame:
@@ -75,3 +75,18 @@ def manifest(feed_files: DataFrame) -> DataFrame:
 def file_order(files: DataFrame, *columns: str) -> DataFrame:
     """file_id with the manifest columns that order files, for ordinals."""
     return files.select("file_id", *[F.col(c) for c in columns])
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least as many partitions as the session has cores.
+
+    Parsing JSON is the expensive step of every job, and it runs in the scan's
+    tasks.  A line table stored as a few large row groups gives fewer scan
+    tasks than cores, so the lines are then dealt round-robin to all cores
+    first.  A large table already scans in many tasks and is left alone, so
+    this adds no shuffle at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
