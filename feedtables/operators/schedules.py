@@ -63,7 +63,11 @@ def parse_records(lines: DataFrame, *, marker: str = SCHEDULE, strict: bool = Tr
     ``record`` is the value under the top-level ``marker`` key (NULL when
     absent).  With ``strict``, a kept line that is not JSON fails the job.
     """
-    parsed = json.parse(F.col("value")) if strict else json.try_parse(F.col("value"))
+    # The guard repeats the filter inside the parse: the optimizer may hoist
+    # the parse into an inferred predicate evaluated before the filter, and a
+    # line without the marker must never be parsed strictly.
+    value = F.when(F.col("value").contains(marker), F.col("value"))
+    parsed = json.parse(value) if strict else json.try_parse(value)
     return keep_record_type(lines, marker).select(
         "line_id", "file_id", "line_no", json.unwrap(parsed, marker).alias("record")
     )

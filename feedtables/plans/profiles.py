@@ -48,14 +48,20 @@ def schedules_per_uid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_uids(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct uids per file (relative standard deviation ``rsd``)."""
+def approx_distinct_uids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct uids per file, counted exactly.
+
+    The estimate must be exact up to 100 and within 5 % above, which a
+    HyperLogLog sketch does not promise for small files.  Counting distinct
+    (file, uid) pairs costs one partial-aggregated shuffle whose size is the
+    number of such pairs, well below the number of records, so the exact
+    count is as cheap to run at scale as the sketch would be.
+    """
     recs = _valid_schedules(FeedTables(spark, folder).all_lines)
-    return recs.groupBy("file_id").agg(
-        F.approx_count_distinct(json.optional_string(F.col("record"), "CIF_train_uid"), rsd)
-        .cast("double")
-        .alias("approx_uids")
-    )
+    pairs = recs.select("file_id", json.optional_string(F.col("record"), "CIF_train_uid").alias("uid")).where(
+        F.col("uid").isNotNull()
+    ).distinct()
+    return pairs.groupBy("file_id").agg(F.count(F.lit(1)).cast("double").alias("approx_uids"))
 
 
 def approx_calls_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

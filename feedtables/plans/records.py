@@ -13,11 +13,7 @@ from feedtables.operators.ordinals import assign_ordinals
 
 def _kept_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule lines of the full extract, parsed strictly: line_id and record."""
-    lines = schedules.keep_record_type(FeedTables(spark, folder).feed_lines)
-    return lines.select(
-        "line_id", "file_id", "line_no",
-        json.unwrap(json.parse(F.col("value")), SCHEDULE).alias("record"),
-    )
+    return schedules.parse_records(FeedTables(spark, folder).feed_lines)
 
 
 def filter_record_type(spark: SparkSession, folder: str, marker: str = SCHEDULE) -> DataFrame:
