@@ -58,10 +58,8 @@ def approx_distinct_uids(spark: SparkSession, folder: str) -> DataFrame:
     count is as cheap to run at scale as the sketch would be.
     """
     recs = _valid_schedules(FeedTables(spark, folder).all_lines)
-    pairs = recs.select("file_id", json.optional_string(F.col("record"), "CIF_train_uid").alias("uid")).where(
-        F.col("uid").isNotNull()
-    ).distinct()
-    return pairs.groupBy("file_id").agg(F.count(F.lit(1)).cast("double").alias("approx_uids"))
+    pairs = recs.select("file_id", json.optional_string(F.col("record"), "CIF_train_uid").alias("uid")).distinct()
+    return pairs.groupBy("file_id").agg(F.count("uid").cast("double").alias("approx_uids"))
 
 
 def approx_calls_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -115,3 +115,156 @@ PARSE_DATES_SQL = f"""with {_KEPT}
 select line_id, {_date(_text('r', '$.schedule_start_date'))} as schedule_start_date,
        {_date(_text('r', '$.schedule_end_date'))} as schedule_end_date
 from kept"""
+
+# Kind of a raw line: blank, malformed, not_object, or the first key as written.
+_KIND = r"""case
+  when regexp_matches(value, '^[ \t\n\f\r\x0B]*$') then 'blank'
+  when not json_valid(value) then 'malformed'
+  when json_type(value) <> 'OBJECT' then 'not_object'
+  else regexp_extract(value, '^[ \t\r\n]*\{[ \t\r\n]*"((?:[^"\\]|\\.)*)"', 1)
+end"""
+
+RECORD_TYPE_COUNTS_SQL = f"""
+select file_id, {_KIND} as kind, count(*) as n_lines
+from (select file_id, value from feed_lines union all select file_id, value from update_lines)
+group by all"""
+
+REPEATED_SCHEDULE_RECORDS_SQL = """
+select file_id, min(line_no) as first_line_no, count(*) as n_copies
+from (select file_id, line_no, value from feed_lines union all select file_id, line_no, value from update_lines)
+where contains(value, 'JsonScheduleV1')
+group by file_id, value having count(*) >= 2"""
+
+ORPHAN_SEGMENTS_SQL = """
+select s.* from loaded_segment s
+where s.service_id is null or s.service_id not in (select id from loaded_service)"""
+
+CHILDLESS_SERVICES_SQL = """
+select id, rtrim(uid) as uid, schedule_start_date, schedule_end_date from loaded_service
+where id not in (select service_id from loaded_segment where service_id is not null)"""
+
+OUT_OF_ORDER_FILES_SQL = """
+with f as (select distinct * from feed_files)
+select a.file_id, a.file_name,
+       case when a.arrived_at is null then 'unknown' else 'overtaken' end as status,
+       cast(floor(epoch_us(a.arrived_at - a.extracted_at) / 60000000.0) as bigint) as lateness
+from f a
+where a.arrived_at is null
+   or exists (select 1 from f b where b.feed_kind = a.feed_kind and b.extracted_at > a.extracted_at
+              and b.arrived_at < a.arrived_at)"""
+
+
+def _numbered(index: str, text: str) -> str:
+    """The index right-aligned to at least two characters, a space, the text."""
+    return f"(case when {index} between 0 and 9 then ' ' else '' end || cast({index} as varchar) || ' ' || {text})"
+
+
+FORMAT_NUMBERED_LINES_SQL = f"select line_id, {_numbered('line_no', 'value')} as formatted from feed_lines"
+
+NUMBERED_LISTING_SQL = f"""
+select id, {_numbered('id', 'value')} as line from (
+  select l.value, row_number() over (order by f.file_name nulls last, l.file_id, l.line_no) - 1 as id
+  from feed_lines l left join (select distinct file_id, file_name from feed_files) f using (file_id))"""
+
+MAP_LINES_SQL = "select line_id, cast(length(value) as bigint) as n_chars from feed_lines"
+
+NUMBER_DOCUMENT_LINES_SQL = f"""
+with parts as (
+  select doc_id, unnest(generate_series(0, len(string_split(text, chr(10))) - 1)) as line_no,
+         unnest(string_split(text, chr(10))) as line
+  from documents)
+select row_number() over (order by doc_id, line_no) - 1 as id, doc_id, cast(line_no as integer) as line_no,
+       {_numbered('row_number() over (order by doc_id, line_no) - 1', 'line')} as line
+from parts"""
+
+CALLS_PER_TIPLOC_SQL = f"""with {_KEPT}, {_POINTS},
+children as (select id as service_id, {_text('e', '$.tiploc_code')} as tiploc,
+       {_text('e', '$.departure')} as departure from points)
+select tiploc, count(*) as n_calls, count(distinct service_id) as n_services, count(departure) as n_departures
+from children group by tiploc"""
+
+SCHEDULES_PER_UID_SQL = f"""
+with kept as (
+  select {_get('value', 'JsonScheduleV1')} as r from feed_lines
+  where contains(value, 'JsonScheduleV1') and json_valid(value) and json_type(value) = 'OBJECT'
+)
+select {_text('r', '$.CIF_train_uid')} as uid, count(*) as n_records,
+       count(distinct {_text('r', '$.schedule_start_date')}) as n_start_dates
+from kept where json_type(r) = 'OBJECT' group by 1"""
+
+_VALID_LINES = """(select line_id, file_id, line_no, value from feed_lines
+  union all select line_id, file_id, line_no, value from update_lines) l"""
+
+FEED_HEADERS_SQL = f"""
+with h as (
+  select file_id, line_no, {_get('value', 'JsonTimetableV1')} as r from {_VALID_LINES}
+  where contains(value, 'JsonTimetableV1') and json_valid(value) and json_type(value) = 'OBJECT'
+)
+select file_id, line_no, {_text('r', '$.Metadata.type')} as feed_type,
+       case when json_type({_get('r', 'Metadata.sequence')}) in ('BIGINT', 'UBIGINT')
+            then cast({_get('r', 'Metadata.sequence')} as bigint) end as sequence,
+       case when json_type({_get('r', 'timestamp')}) in ('BIGINT', 'UBIGINT')
+            then make_timestamp(cast({_get('r', 'timestamp')} as bigint) * 1000000) end as extract_ts
+from h where json_type(r) = 'OBJECT'"""
+
+IMPORT_ASSOCIATIONS_SQL = f"""
+with a as (
+  select line_id, {_get('value', 'JsonAssociationV1')} as r from {_VALID_LINES}
+  where contains(value, 'JsonAssociationV1') and json_valid(value) and json_type(value) = 'OBJECT'
+)
+select line_id,
+  {_text('r', '$.main_train_uid')} as main_train_uid, {_text('r', '$.assoc_train_uid')} as assoc_train_uid,
+  {_text('r', '$.category')} as category, {_text('r', '$.location')} as location,
+  {_text('r', '$.CIF_stp_indicator')} as CIF_stp_indicator,
+  {_date(_text('r', '$.assoc_start_date'))} as assoc_start_date,
+  {_date(_text('r', '$.assoc_end_date'))} as assoc_end_date
+from a where json_type(r) = 'OBJECT'"""
+
+IMPORT_TIPLOCS_SQL = f"""
+with t as (
+  select l.file_id, l.line_no, f.extracted_at, f.file_name, {_get('l.value', 'TiplocV1')} as r
+  from {_VALID_LINES} left join (select distinct file_id, extracted_at, file_name from feed_files) f using (file_id)
+  where contains(l.value, 'TiplocV1') and json_valid(l.value) and json_type(l.value) = 'OBJECT'
+), rec as (
+  select {_text('r', '$.tiploc_code')} as tiploc_code, {_text('r', '$.nalco')} as nalco,
+    {_text('r', '$.stanox')} as stanox, {_text('r', '$.crs_code')} as crs_code,
+    {_text('r', '$.description')} as description, {_text('r', '$.tps_description')} as tps_description,
+    {_text('r', '$.transaction_type')} as transaction_type, file_id, line_no, extracted_at, file_name
+  from t where json_type(r) = 'OBJECT'
+), ranked as (
+  select *, row_number() over (partition by tiploc_code order by extracted_at desc, file_name desc, line_no desc) as k
+  from rec where tiploc_code is not null
+)
+select tiploc_code, nalco, stanox, crs_code, description, tps_description, file_id, line_no
+from ranked where k = 1 and coalesce(transaction_type, '') <> 'Delete'"""
+
+END_BEFORE_START_SQL = f"""with {_KEPT}, p as (select {_PARENT} from kept)
+select id, uid, schedule_start_date, schedule_end_date from p where schedule_end_date < schedule_start_date"""
+
+CHECK_PRIMARY_KEY_SQL = f"""with {_KEPT}
+select k.id, 'already_loaded' as reason, cast(1 as bigint) as n_rows
+from kept k where k.id in (select id from loaded_service)"""
+
+RECONCILE_LOADED_SERVICES_SQL = f"""with {_KEPT}, n as (select {_PARENT} from kept),
+j as (
+  select coalesce(n.id, o.id) as id, n.id is not null as has_new, o.id is not null as has_old,
+    (rtrim(n.uid) is distinct from rtrim(o.uid))::int
+    + (rtrim(n.train_category) is distinct from rtrim(o.train_category))::int
+    + (rtrim(n.train_service_code) is distinct from rtrim(o.train_service_code))::int
+    + (rtrim(n.scheduleDayRuns) is distinct from rtrim(o.scheduledayruns))::int
+    + (n.schedule_start_date is distinct from o.schedule_start_date)::int
+    + (n.schedule_end_date is distinct from o.schedule_end_date)::int as diff
+  from n full outer join loaded_service o on n.id = o.id
+)
+select id, case when not has_old then 'only_new' when not has_new then 'only_loaded' else 'changed' end as status,
+       cast(case when has_new and has_old then diff else 0 end as integer) as n_changed
+from j where not has_old or not has_new or diff > 0"""
+
+CONFORM_TO_TABLE_SQL = f"""with {_KEPT}, p as (select {_PARENT} from kept)
+select cast(id as integer) as id,
+  case when uid is not null then rpad(rtrim(uid), 6, ' ') end as uid,
+  case when train_category is not null then rpad(rtrim(train_category), 10, ' ') end as train_category,
+  case when train_service_code is not null then rpad(rtrim(train_service_code), 10, ' ') end as train_service_code,
+  case when scheduleDayRuns is not null then rpad(rtrim(scheduleDayRuns), 7, ' ') end as scheduleDayRuns,
+  schedule_start_date, schedule_end_date
+from p"""

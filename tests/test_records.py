@@ -1,11 +1,14 @@
-"""Record-level jobs against DuckDB statements of the same results."""
+"""Jobs against DuckDB statements of the same results, on sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from feedtables.plans import records
+from feedtables.plans import checks, imports, listing, locations, profiles, records, stored
 from feedtables.plans import reference_sql as sql
+from tests.conftest import data_root, duck_for
 from tests.helpers import assert_same_bag, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -18,10 +21,49 @@ CASES = [
     (records.extract_required_strings, sql.EXTRACT_REQUIRED_STRINGS_SQL),
     (records.extract_object_array, sql.EXTRACT_OBJECT_ARRAY_SQL),
     (records.parse_dates, sql.PARSE_DATES_SQL),
+    (checks.record_type_counts, sql.RECORD_TYPE_COUNTS_SQL),
+    (checks.repeated_schedule_records, sql.REPEATED_SCHEDULE_RECORDS_SQL),
+    (checks.out_of_order_files, sql.OUT_OF_ORDER_FILES_SQL),
+    (stored.orphan_segments, sql.ORPHAN_SEGMENTS_SQL),
+    (stored.childless_services, sql.CHILDLESS_SERVICES_SQL),
+    (stored.end_before_start_services, sql.END_BEFORE_START_SQL),
+    (stored.check_primary_key, sql.CHECK_PRIMARY_KEY_SQL),
+    (stored.reconcile_loaded_services, sql.RECONCILE_LOADED_SERVICES_SQL),
+    (stored.conform_to_table, sql.CONFORM_TO_TABLE_SQL),
+    (listing.format_numbered_lines, sql.FORMAT_NUMBERED_LINES_SQL),
+    (listing.numbered_listing, sql.NUMBERED_LISTING_SQL),
+    (listing.map_lines, sql.MAP_LINES_SQL),
+    (listing.number_document_lines, sql.NUMBER_DOCUMENT_LINES_SQL),
+    (profiles.calls_per_tiploc, sql.CALLS_PER_TIPLOC_SQL),
+    (profiles.schedules_per_uid, sql.SCHEDULES_PER_UID_SQL),
+    (locations.feed_headers, sql.FEED_HEADERS_SQL),
+    (locations.import_associations, sql.IMPORT_ASSOCIATIONS_SQL),
+    (locations.import_tiplocs, sql.IMPORT_TIPLOCS_SQL),
+    (imports.import_schedules, sql.SPLIT_PARENT_CHILD_SQL),
+    (imports.import_services, sql.PROJECT_SERVICE_SQL),
+    (imports.write_schedule_folders, sql.SPLIT_PARENT_CHILD_SQL),
 ]
+IDS = [c[0].__name__ for c in CASES]
 
 
-@pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,query", CASES, ids=IDS)
 def test_matches_reference_sql(spark, duck, sf_dir, job, query):
     df = job(spark, sf_dir)
     assert_same_bag(rows_of_spark(df), rows_of_duck(duck, query, df.columns))
+
+
+@pytest.fixture(scope="module")
+def odd():
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables beside the scale folders")
+    con = duck_for(folder)
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("job,query", CASES, ids=IDS)
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, query):
+    folder, con = odd
+    df = job(spark, folder)
+    assert_same_bag(rows_of_spark(df), rows_of_duck(con, query, df.columns))
