@@ -151,6 +151,16 @@ def fault_reason(parsed: Column, record: Column, end_optional: Column | None = N
     )
 
 
+def flag_schedule_lines(lines: DataFrame) -> DataFrame:
+    """Kept schedule lines (line_id, file_id, line_no, value) with ``reason``, NULL when accepted."""
+    parsed = json.try_parse(F.col("value"))
+    base = schedules.keep_record_type(lines).select("line_id", "file_id", "line_no", "value", parsed.alias("parsed"))
+    return base.select(
+        "line_id", "file_id", "line_no", "value",
+        fault_reason(F.col("parsed"), json.unwrap(F.col("parsed"), SCHEDULE)).alias("reason"),
+    )
+
+
 def quarantine_schedule_records(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule lines of both extracts that the import would reject, with one reason."""
     recs = _schedule_records_lenient(FeedTables(spark, folder).all_lines)

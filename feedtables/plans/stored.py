@@ -8,6 +8,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from feedtables.feed import FeedTables
 from feedtables.operators import schedules, tables
+from feedtables.session import reliable_checkpoint, staging_path
+from feedtables.sinks.store import TableStore
 from feedtables.plans.records import explode_segments, project_service, schedules_nested
 
 TEXT_COLUMNS = ["uid", "train_category", "train_service_code", "scheduleDayRuns"]
@@ -130,10 +132,17 @@ def reconcile_loaded_segments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_services_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored tables after replacing every stored parent (and its children) by the new one with its id."""
+def upsert_into(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Replace stored parents (and all their children) by the new parents with the same ids.
+
+    New records are validated and checkpointed first, so a faulty record
+    fails the job before anything is written; the merged service and
+    service_segment tables are then published together in one commit under
+    ``target``.  Orphan children stay stored.  Returns one row per parent
+    with text without trailing blanks and its number of children.
+    """
     t = FeedTables(spark, folder)
-    nested = schedules_nested(spark, folder)
+    nested = reliable_checkpoint(schedules_nested(spark, folder))
     new_parents = schedules.parents_of(nested).withColumnRenamed("scheduleDayRuns", "scheduledayruns")
     new_children = schedules.children_of(nested)
     new_ids = new_parents.select("id")
@@ -143,10 +152,24 @@ def upsert_services_by_id(spark: SparkSession, folder: str) -> DataFrame:
     )
     parents = new_parents.unionByName(kept_parents)
     children = new_children.unionByName(kept_children)
-    counts = children.groupBy(F.col("service_id").alias("id")).agg(F.count(F.lit(1)).alias("n_children"))
-    return parents.join(counts, "id", "left").select(
+    store = TableStore(spark, target)
+    p_folder, _ = store.stage("service", parents)
+    c_folder, _ = store.stage("service_segment", children)
+    store.commit(
+        store.snapshot(),
+        replace={"service": ([p_folder], parents.schema), "service_segment": ([c_folder], children.schema)},
+    )
+    snap = store.snapshot()
+    stored_children = store.read("service_segment", snap=snap)
+    counts = stored_children.groupBy(F.col("service_id").alias("id")).agg(F.count(F.lit(1)).alias("n_children"))
+    return store.read("service", snap=snap).join(counts, "id", "left").select(
         "id",
         *[F.rtrim(c).alias(c) for c in ["uid", "train_category", "train_service_code", "scheduledayruns"]],
         *DATE_COLUMNS,
         F.coalesce("n_children", F.lit(0)).alias("n_children"),
     )
+
+
+def upsert_services_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded tables after reloading the feed by id, written to a new target folder."""
+    return upsert_into(spark, folder, staging_path(spark, "upsert_services_by_id"))
