@@ -268,3 +268,139 @@ select cast(id as integer) as id,
   case when scheduleDayRuns is not null then rpad(rtrim(scheduleDayRuns), 7, ' ') end as scheduleDayRuns,
   schedule_start_date, schedule_end_date
 from p"""
+
+
+def _points_from(source: str, name: str = "pts") -> str:
+    """Calling points (line_id, pos, e) of records r in ``source``, for all-object arrays only."""
+    loc = _get("k.r", "schedule_segment.schedule_location")
+    return f"""
+{name} as (
+  select k.line_id, p.pos, p.e
+  from {source} k,
+  lateral (select generate_subscripts(cast({loc} as json[]), 1) - 1 as pos, unnest(cast({loc} as json[])) as e) p
+  where json_type(k.r) = 'OBJECT' and json_type({loc}) = 'ARRAY'
+    and not exists (select 1 from (select unnest(cast({loc} as json[])) as x) q where json_type(q.x) <> 'OBJECT')
+)"""
+
+
+_BOTH_LINES = """lines as (
+  select line_id, file_id, line_no, value from feed_lines
+  union all select line_id, file_id, line_no, value from update_lines
+)"""
+
+# Schedule lines of both tables, parsed where valid: r is the record (NULL when absent).
+_SCHEDULE_LINES = f"""{_BOTH_LINES},
+sk as (
+  select line_id, file_id, line_no, json_valid(value) as ok,
+         case when json_valid(value) and json_type(value) = 'OBJECT' then {_get('value', 'JsonScheduleV1')} end as r
+  from lines where contains(value, 'JsonScheduleV1')
+)"""
+
+LENIENT_DATE_REPORT_SQL = f"""with {_KEPT},
+t as (
+  select line_id, 'schedule_start_date' as field, {_text('r', '$.schedule_start_date')} as raw_text from kept
+  union all
+  select line_id, 'schedule_end_date' as field, {_text('r', '$.schedule_end_date')} as raw_text from kept
+)
+select line_id, field, raw_text, {_date('raw_text')} as parsed_date
+from t where raw_text <> strftime({_date('raw_text')}, '%Y-%m-%d')"""
+
+WIDTH_VIOLATIONS_SQL = f"""with {_SCHEDULE_LINES}, {_points_from("(select * from sk where ok and json_type(r) = 'OBJECT')")},
+v as (
+  select line_id, 'CIF_train_uid' as field, -1 as position, {_text('r', '$.CIF_train_uid')} as text, 6 as width
+  from sk where ok and json_type(r) = 'OBJECT'
+  union all select line_id, 'CIF_train_category', -1, {_text('r', '$.schedule_segment.CIF_train_category')}, 10
+  from sk where ok and json_type(r) = 'OBJECT'
+  union all select line_id, 'CIF_train_service_code', -1, {_text('r', '$.schedule_segment.CIF_train_service_code')}, 10
+  from sk where ok and json_type(r) = 'OBJECT'
+  union all select line_id, 'schedule_days_runs', -1, {_text('r', '$.schedule_days_runs')}, 7
+  from sk where ok and json_type(r) = 'OBJECT'
+  union all select line_id, 'tiploc_code', pos, {_text('e', '$.tiploc_code')}, 40 from pts
+  union all select line_id, 'departure', pos, {_text('e', '$.departure')}, 6 from pts
+  union all select line_id, 'arrival', pos, {_text('e', '$.arrival')}, 6 from pts
+)
+select line_id, field, cast(position as integer) as position, cast(length(rtrim(text)) as integer) as length
+from v where text is not null and length(rtrim(text)) > width"""
+
+QUARANTINE_SCHEDULE_RECORDS_SQL = f"""with {_SCHEDULE_LINES}, {_points_from("(select * from sk where ok and json_type(r) = 'OBJECT')")},
+pf as (
+  select line_id,
+    bool_or({_text('e', '$.tiploc_code')} is null) as bad_tiploc,
+    bool_or(coalesce(length(rtrim({_text('e', '$.tiploc_code')})) > 40, false)
+         or coalesce(length(rtrim({_text('e', '$.departure')})) > 6, false)
+         or coalesce(length(rtrim({_text('e', '$.arrival')})) > 6, false)) as wide
+  from pts group by line_id
+),
+f as (
+  select sk.line_id, sk.file_id, sk.line_no,
+    case
+      when not sk.ok then 'malformed_json'
+      when sk.r is null or json_type(sk.r) <> 'OBJECT' then 'not_a_schedule'
+      when {_date(_text('sk.r', '$.schedule_start_date'))} is null then 'bad_start_date'
+      when {_date(_text('sk.r', '$.schedule_end_date'))} is null then 'bad_end_date'
+      when coalesce(pf.bad_tiploc, false) then 'bad_tiploc'
+      when coalesce(length(rtrim({_text('sk.r', '$.CIF_train_uid')})) > 6, false)
+        or coalesce(length(rtrim({_text('sk.r', '$.schedule_segment.CIF_train_category')})) > 10, false)
+        or coalesce(length(rtrim({_text('sk.r', '$.schedule_segment.CIF_train_service_code')})) > 10, false)
+        or coalesce(length(rtrim({_text('sk.r', '$.schedule_days_runs')})) > 7, false)
+        or coalesce(pf.wide, false) then 'too_wide'
+    end as reason
+  from sk left join pf using (line_id)
+)
+select * from f where reason is not null"""
+
+RECONCILE_LOADED_SEGMENTS_SQL = f"""with {_KEPT}, {_POINTS},
+n as (
+  select id as service_id, rtrim({_text('e', '$.tiploc_code')}) as t, rtrim({_text('e', '$.departure')}) as d,
+         rtrim({_text('e', '$.arrival')}) as a, count(*) as c
+  from points group by all
+),
+o as (
+  select service_id, rtrim(tiploc) as t, rtrim(departure) as d, rtrim(arrival) as a, count(*) as c
+  from loaded_segment group by all
+),
+j as (
+  select coalesce(n.service_id, o.service_id) as service_id, coalesce(n.c, 0) as x, coalesce(o.c, 0) as y
+  from n full outer join o
+    on n.service_id is not distinct from o.service_id and n.t is not distinct from o.t
+   and n.d is not distinct from o.d and n.a is not distinct from o.a
+)
+select service_id, sum(x)::bigint as n_new, sum(y)::bigint as n_loaded,
+       sum(greatest(x - y, 0))::bigint as n_only_new, sum(greatest(y - x, 0))::bigint as n_only_loaded
+from j group by service_id
+having sum(greatest(x - y, 0)) + sum(greatest(y - x, 0)) > 0"""
+
+FEED_FILE_INTEGRITY_SQL = """
+with files as (select distinct file_id, feed_kind from feed_files),
+l as (
+  select file_id, line_no, value, 'full' as tbl from feed_lines
+  union all select file_id, line_no, value, 'update' as tbl from update_lines
+),
+objects as materialized (
+  select file_id, line_no, value from l where json_valid(value) and json_type(value) = 'OBJECT'
+),
+marks as (
+  select file_id, line_no,
+    json_type(json_extract(value, '$.JsonTimetableV1')) = 'OBJECT' as is_header,
+    coalesce(json_extract(value, '$.EOF') = 'true'::json, false) as is_eof
+  from objects
+),
+per as (
+  select file_id, count(*) as n, count(distinct line_no) as nd, min(line_no) as lo, max(line_no) as hi,
+    bool_or(tbl = 'full') as in_full, bool_or(tbl = 'update') as in_update
+  from l group by file_id
+),
+j as (
+  select coalesce(p.file_id, f.file_id) as file_id, f.feed_kind, p.n, p.nd, p.lo, p.hi, p.in_full, p.in_update,
+    exists (select 1 from marks m where m.file_id = p.file_id and m.line_no = 0 and m.is_header) as has_header,
+    exists (select 1 from marks m where m.file_id = p.file_id and m.line_no = p.hi and m.is_eof) as has_eof
+  from per p full outer join files f on p.file_id = f.file_id
+)
+select file_id, 'no_lines' as fault from j where n is null
+union all select file_id, 'not_in_manifest' from j where n is not null and feed_kind is null
+union all select file_id, 'wrong_table' from j where n is not null and feed_kind is not null
+  and ((feed_kind = 'full' and in_update) or (feed_kind = 'update' and in_full)
+       or feed_kind not in ('full', 'update'))
+union all select file_id, 'line_gap' from j where n is not null and not (lo = 0 and hi = n - 1 and nd = n)
+union all select file_id, 'no_header' from j where n is not null and not has_header
+union all select file_id, 'no_eof' from j where n is not null and not has_eof"""

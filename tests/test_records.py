@@ -24,6 +24,11 @@ CASES = [
     (checks.record_type_counts, sql.RECORD_TYPE_COUNTS_SQL),
     (checks.repeated_schedule_records, sql.REPEATED_SCHEDULE_RECORDS_SQL),
     (checks.out_of_order_files, sql.OUT_OF_ORDER_FILES_SQL),
+    (checks.lenient_date_report, sql.LENIENT_DATE_REPORT_SQL),
+    (checks.width_violations, sql.WIDTH_VIOLATIONS_SQL),
+    (checks.quarantine_schedule_records, sql.QUARANTINE_SCHEDULE_RECORDS_SQL),
+    (checks.feed_file_integrity, sql.FEED_FILE_INTEGRITY_SQL),
+    (stored.reconcile_loaded_segments, sql.RECONCILE_LOADED_SEGMENTS_SQL),
     (stored.orphan_segments, sql.ORPHAN_SEGMENTS_SQL),
     (stored.childless_services, sql.CHILDLESS_SERVICES_SQL),
     (stored.end_before_start_services, sql.END_BEFORE_START_SQL),
