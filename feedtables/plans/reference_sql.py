@@ -404,3 +404,95 @@ union all select file_id, 'wrong_table' from j where n is not null and feed_kind
 union all select file_id, 'line_gap' from j where n is not null and not (lo = 0 and hi = n - 1 and nd = n)
 union all select file_id, 'no_header' from j where n is not null and not has_header
 union all select file_id, 'no_eof' from j where n is not null and not has_eof"""
+
+UPSERT_SERVICES_BY_ID_SQL = f"""with {_KEPT}, {_POINTS},
+np as (select {_PARENT} from kept),
+parents as (
+  select id, uid, train_category, train_service_code, scheduleDayRuns as scheduledayruns,
+         schedule_start_date, schedule_end_date from np
+  union all
+  select id, uid, train_category, train_service_code, scheduledayruns, schedule_start_date, schedule_end_date
+  from loaded_service where id not in (select id from np)
+),
+children as (
+  select id as service_id from points
+  union all select service_id from loaded_segment where service_id not in (select id from np)
+)
+select p.id, rtrim(p.uid) as uid, rtrim(p.train_category) as train_category,
+       rtrim(p.train_service_code) as train_service_code, rtrim(p.scheduledayruns) as scheduledayruns,
+       p.schedule_start_date, p.schedule_end_date, count(c.service_id) as n_children
+from parents p left join children c on c.service_id = p.id
+group by all"""
+
+APPLY_UPDATE_FEEDS_SQL = f"""with
+uk as (
+  select u.line_id, u.file_id, u.line_no, f.extracted_at, f.file_name, json_valid(u.value) as ok,
+         case when json_valid(u.value) and json_type(u.value) = 'OBJECT' then {_get('u.value', 'JsonScheduleV1')} end as r
+  from update_lines u left join (select distinct file_id, extracted_at, file_name from feed_files) f using (file_id)
+  where contains(u.value, 'JsonScheduleV1')
+), {_points_from("(select * from uk where ok and json_type(r) = 'OBJECT')")},
+pf as (
+  select line_id,
+    bool_or({_text('e', '$.tiploc_code')} is null) as bad_tiploc,
+    bool_or(coalesce(length(rtrim({_text('e', '$.tiploc_code')})) > 40, false)
+         or coalesce(length(rtrim({_text('e', '$.departure')})) > 6, false)
+         or coalesce(length(rtrim({_text('e', '$.arrival')})) > 6, false)) as wide
+  from pts group by line_id
+),
+rec as (
+  select uk.line_id, uk.extracted_at, uk.file_name, uk.line_no,
+    {_text('uk.r', '$.transaction_type')} as action,
+    {_text('uk.r', '$.CIF_train_uid')} as uid,
+    {_text('uk.r', '$.schedule_segment.CIF_train_category')} as train_category,
+    {_text('uk.r', '$.schedule_segment.CIF_train_service_code')} as train_service_code,
+    {_text('uk.r', '$.schedule_days_runs')} as scheduledayruns,
+    {_date(_text('uk.r', '$.schedule_start_date'))} as schedule_start_date,
+    {_date(_text('uk.r', '$.schedule_end_date'))} as schedule_end_date,
+    case
+      when not uk.ok then 'malformed_json'
+      when uk.r is null or json_type(uk.r) <> 'OBJECT' then 'not_a_schedule'
+      when {_date(_text('uk.r', '$.schedule_start_date'))} is null then 'bad_start_date'
+      when {_date(_text('uk.r', '$.schedule_end_date'))} is null
+           and {_text('uk.r', '$.transaction_type')} is distinct from 'Delete' then 'bad_end_date'
+      when coalesce(pf.bad_tiploc, false) then 'bad_tiploc'
+      when coalesce(length(rtrim({_text('uk.r', '$.CIF_train_uid')})) > 6, false)
+        or coalesce(length(rtrim({_text('uk.r', '$.schedule_segment.CIF_train_category')})) > 10, false)
+        or coalesce(length(rtrim({_text('uk.r', '$.schedule_segment.CIF_train_service_code')})) > 10, false)
+        or coalesce(length(rtrim({_text('uk.r', '$.schedule_days_runs')})) > 7, false)
+        or coalesce(pf.wide, false) then 'too_wide'
+      when {_text('uk.r', '$.transaction_type')} is null
+        or {_text('uk.r', '$.transaction_type')} not in ('Create', 'Delete') then 'bad_transaction_type'
+    end as reason
+  from uk left join pf using (line_id)
+),
+ranked as (
+  select *, row_number() over (partition by rtrim(uid), schedule_start_date
+                               order by extracted_at desc, file_name desc, line_no desc) as k
+  from rec where reason is null and uid is not null
+),
+last as (select * exclude (k) from ranked where k = 1),
+fin as (select * from last union all select * from rec where reason is null and uid is null),
+base as (select coalesce(max(id), -1) as top from loaded_service),
+kept as (
+  select s.* from loaded_service s
+  where not exists (select 1 from last l where rtrim(s.uid) = rtrim(l.uid) and s.schedule_start_date = l.schedule_start_date)
+),
+created as (
+  select (select top from base) + 1 + line_id as id, line_id, uid, train_category, train_service_code,
+         scheduledayruns, schedule_start_date, schedule_end_date
+  from fin where action = 'Create'
+),
+parents as (
+  select id, uid, train_category, train_service_code, scheduledayruns, schedule_start_date, schedule_end_date from kept
+  union all
+  select id, uid, train_category, train_service_code, scheduledayruns, schedule_start_date, schedule_end_date from created
+),
+children as (
+  select service_id from loaded_segment where service_id in (select id from kept)
+  union all select c.id from pts p join created c using (line_id)
+)
+select p.id, rtrim(p.uid) as uid, rtrim(p.train_category) as train_category,
+       rtrim(p.train_service_code) as train_service_code, rtrim(p.scheduledayruns) as scheduledayruns,
+       p.schedule_start_date, p.schedule_end_date, count(c.service_id) as n_children
+from parents p left join children c on c.service_id = p.id
+group by all"""

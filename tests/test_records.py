@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedtables.plans import checks, imports, listing, locations, profiles, records, stored
+from feedtables.plans import checks, imports, listing, locations, profiles, records, stored, updates
 from feedtables.plans import reference_sql as sql
 from tests.conftest import data_root, duck_for
 from tests.helpers import assert_same_bag, rows_of_duck, rows_of_spark
@@ -29,6 +29,8 @@ CASES = [
     (checks.quarantine_schedule_records, sql.QUARANTINE_SCHEDULE_RECORDS_SQL),
     (checks.feed_file_integrity, sql.FEED_FILE_INTEGRITY_SQL),
     (stored.reconcile_loaded_segments, sql.RECONCILE_LOADED_SEGMENTS_SQL),
+    (stored.upsert_services_by_id, sql.UPSERT_SERVICES_BY_ID_SQL),
+    (updates.apply_update_feeds, sql.APPLY_UPDATE_FEEDS_SQL),
     (stored.orphan_segments, sql.ORPHAN_SEGMENTS_SQL),
     (stored.childless_services, sql.CHILDLESS_SERVICES_SQL),
     (stored.end_before_start_services, sql.END_BEFORE_START_SQL),

@@ -92,3 +92,38 @@ def test_ordered_text_sink_lists_lines_in_id_order(spark, scratch):
         with open(os.path.join(out, name), encoding="utf-8") as f:
             lines += f.read().splitlines()
     assert lines == [f"line {i}" for i in range(1, 301)]
+
+
+def test_services_on_a_day_follow_stp_precedence(spark, scratch):
+    """Made-up feed: a permanent schedule, an overlay, a cancellation and a weekend-only train."""
+    from feedtables.feed import FeedTables
+    from feedtables.plans.timetable import services_on
+
+    def full(uid, stp, start, end, days="1111111"):
+        return json.dumps({"JsonScheduleV1": {
+            "CIF_train_uid": uid, "CIF_stp_indicator": stp, "schedule_start_date": start,
+            "schedule_end_date": end, "schedule_days_runs": days, "transaction_type": "Create",
+            "schedule_segment": {"CIF_train_category": "OO", "CIF_train_service_code": "1"}}})
+
+    folder = os.path.join(scratch, "feed")
+    lines = [
+        (0, 1, 0, full("A00001", "P", "2026-01-01", "2026-12-31")),
+        (1, 1, 1, full("A00001", "O", "2026-03-01", "2026-03-31")),
+        (2, 1, 2, full("B00002", "P", "2026-01-01", "2026-12-31")),
+        (3, 1, 3, full("B00002", "C", "2026-03-02", "2026-03-02")),
+        (4, 1, 4, full("C00003", "P", "2026-01-01", "2026-12-31", days="0000011")),
+        (5, 1, 5, full("D00004", "P", "2026-04-01", "2026-12-31")),
+    ]
+    spark.createDataFrame(lines, "line_id bigint, file_id bigint, line_no bigint, value string").write.parquet(
+        f"{folder}/feed_lines.parquet")
+    spark.createDataFrame([], "line_id bigint, file_id bigint, line_no bigint, value string").write.parquet(
+        f"{folder}/update_lines.parquet")
+    spark.createDataFrame(
+        [(1, "full-1", "full", datetime.datetime(2025, 12, 31), None)],
+        "file_id bigint, file_name string, feed_kind string, extracted_at timestamp_ntz, arrived_at timestamp_ntz",
+    ).write.parquet(f"{folder}/feed_files.parquet")
+    # 2026-03-02 is a Monday.
+    got = {(r["uid"], r["stp"]) for r in services_on(FeedTables(spark, folder), D(2026, 3, 2)).collect()}
+    assert got == {("A00001", "O")}
+    got = {(r["uid"], r["stp"]) for r in services_on(FeedTables(spark, folder), D(2026, 3, 7)).collect()}
+    assert got == {("A00001", "O"), ("B00002", "P"), ("C00003", "P")}
