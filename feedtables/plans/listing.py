@@ -73,9 +73,22 @@ def number_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_numbered_listing(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the numbered listing as text under ``out``, lines in id order."""
-    write_text_lines(numbered_listing(spark, folder), out, order_by="id", value="line")
+def write_numbered_listing(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the numbered listing as text under ``out``, lines in id order; return it.
+
+    Text lines end with a line feed only, so a value's own trailing
+    carriage return stays part of its line.
+    """
+    listing = numbered_listing(spark, folder)
+    write_text_lines(listing, out, order_by="id", value="line")
+    return spark.read.option("lineSep", "\n").text(out).select(
+        F.regexp_extract("value", r"^ *([0-9]+) ", 1).cast("bigint").alias("id"), F.col("value").alias("line")
+    )
+
+
+def listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered listing written as text to a new folder and read back."""
+    return write_numbered_listing(spark, folder, staging_path(spark, "listing"))
 
 
 def sink_text_lines(spark: SparkSession, folder: str, *, ordered: bool = True) -> DataFrame:
