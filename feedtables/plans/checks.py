@@ -161,6 +161,28 @@ def flag_schedule_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def flagged_schedules(lines: DataFrame) -> DataFrame:
+    """Kept schedule lines with ``reason`` and, from the same parse, the parent and child fields.
+
+    Fields are read leniently (nothing raises); they are exact for the
+    lines whose reason is NULL, which are the only ones an import loads.
+    """
+    parsed = json.try_parse(F.col("value"))
+    base = schedules.keep_record_type(lines).select("line_id", "file_id", "line_no", parsed.alias("parsed"))
+    recs = base.select("line_id", "file_id", "line_no", "parsed",
+                       json.unwrap(F.col("parsed"), SCHEDULE).alias("record"))
+    r = F.col("record")
+    texts = [json.optional_string(r, p).alias(n) for n, p in schedules.PARENT_TEXT_PATHS.items()]
+    return recs.select(
+        "line_id", "file_id", "line_no",
+        fault_reason(F.col("parsed"), r).alias("reason"),
+        *texts,
+        dates.lenient_date(json.optional_string(r, "schedule_start_date")).alias("schedule_start_date"),
+        dates.lenient_date(json.optional_string(r, "schedule_end_date")).alias("schedule_end_date"),
+        schedules.calling_points(r, strict=False).alias("children"),
+    )
+
+
 def quarantine_schedule_records(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule lines of both extracts that the import would reject, with one reason."""
     recs = _schedule_records_lenient(FeedTables(spark, folder).all_lines)
