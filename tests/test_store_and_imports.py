@@ -84,3 +84,43 @@ def test_folder_write_replaces_both_folders(spark, small_dir, scratch):
     first = _bag(imports.write_schedule_folders_to(spark, small_dir, target))
     second = _bag(imports.write_schedule_folders_to(spark, small_dir, target))
     assert first == second == _bag(records.split_parent_child(spark, small_dir))
+
+
+def test_quarantine_import_loads_only_accepted_lines(spark, scratch):
+    """Made-up feed: one good schedule, and one line for each reason the import rejects."""
+    import datetime
+    import json as js
+
+    def sched(**over):
+        rec = {"CIF_train_uid": "A00001", "schedule_start_date": "2026-01-01", "schedule_end_date": "2026-02-01",
+               "schedule_days_runs": "1111100",
+               "schedule_segment": {"CIF_train_category": "OO", "CIF_train_service_code": "1",
+                                    "schedule_location": [{"tiploc_code": "AAA"}]}}
+        rec.update(over)
+        return js.dumps({"JsonScheduleV1": rec})
+
+    values = [
+        sched(),
+        '{"JsonScheduleV1": {"cut',
+        '{"Other": "mentions JsonScheduleV1"}',
+        sched(schedule_start_date="01/01/2026"),
+        sched(schedule_end_date=None),
+        sched(schedule_segment={"schedule_location": [{"tiploc_code": 7}]}),
+        sched(CIF_train_uid="A000012"),
+        sched(CIF_train_uid="B00002"),
+    ]
+    folder = os.path.join(scratch, "feed")
+    rows = [(i, 1, i, v) for i, v in enumerate(values)]
+    schema = "line_id bigint, file_id bigint, line_no bigint, value string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/feed_lines.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/update_lines.parquet")
+    spark.createDataFrame(
+        [(1, "full-1", "full", datetime.datetime(2026, 1, 1), None)],
+        "file_id bigint, file_name string, feed_kind string, extracted_at timestamp_ntz, arrived_at timestamp_ntz",
+    ).write.parquet(f"{folder}/feed_files.parquet")
+    target = os.path.join(scratch, "target")
+    got = {r["line_id"]: r["reason"] for r in imports.import_with_quarantine_into(spark, folder, target).collect()}
+    assert got == {1: "malformed_json", 2: "not_a_schedule", 3: "bad_start_date", 4: "bad_end_date",
+                   5: "bad_tiploc", 6: "too_wide"}
+    loaded = sorted((r["id"], r["uid"], r["tiploc"]) for r in imports.read_joined(TableStore(spark, target)).collect())
+    assert loaded == [(0, "A00001", "AAA"), (1, "B00002", "AAA")]
