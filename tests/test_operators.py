@@ -6,7 +6,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from feedtables.functions import dates, json

@@ -6,7 +6,6 @@ import datetime
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from feedtables.plans import updates
 from feedtables.sinks.text import write_text_lines
