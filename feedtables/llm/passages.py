@@ -85,7 +85,7 @@ def remove_repeated_passages(
             "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
         })
 
-    rows, parts = dealt(carry(documents, id=id_column, text=text_column), "text", ["id"], "part")
+    rows, parts = dealt(carry(documents, id=id_column, text=text_column), "text", "id", "part")
     schema = adding(rows.drop("part"), "n_words bigint, n_removed bigint, removed array<struct<start:bigint,length:bigint>>")
     out = with_totals(rows, "part", parts, ask, finish, schema, "min")
     return restore(out, documents, {id_column: "id", text_column: "text"}, RESULTS)

@@ -128,8 +128,8 @@ def with_totals(
     )
 
 
-def dealt(documents: DataFrame, text: str, by: list[str], name: str) -> tuple[DataFrame, int]:
+def dealt(documents: DataFrame, text: str, by: str, name: str) -> tuple[DataFrame, int]:
     """``documents`` with a column ``name`` that deals them to parts by a hash of ``by``; how many parts."""
     size = documents.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     parts = count_parts(size)
-    return documents.withColumn(name, F.pmod(F.xxhash64(*by), F.lit(parts)).cast("int")), parts
+    return documents.withColumn(name, F.pmod(F.xxhash64(by), F.lit(parts)).cast("int")), parts
