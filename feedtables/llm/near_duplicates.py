@@ -29,8 +29,15 @@ HUB_ROUNDS = 2
 RESULTS = ["n_shingles", "component_id", "is_first"]
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= NEAR * F.greatest(a, b)
+def _sizes_fit(a: str, b: str) -> Column:
+    """Whether two sets can be near by their sizes and by how many shingles of each no other set has."""
+    (n, alone), (m, others_alone) = ((F.col(f"{x}n"), F.col(f"{x}n_alone")) for x in (a, b))
+    return _enough(F.least(n - alone, m - others_alone), n + m)
+
+
+def _enough(shared: Column, sizes: Column) -> Column:
+    """Whether sets with these sizes, added up, are near when they share so many shingles."""
+    return (100 + NEAR) * shared >= NEAR * sizes
 
 
 def _written(rows: DataFrame, label: str) -> DataFrame:
@@ -48,16 +55,20 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .join(sets.select(F.col("kind").alias("dst"), F.col("shingles").alias("b")), "dst")
         .select("src", "dst", F.size("a").alias("n"), F.size("b").alias("m"), F.size(F.array_intersect("a", "b")).alias("shared"))
     )
-    return both.where(100 * F.col("shared") >= NEAR * (F.col("n") + F.col("m") - F.col("shared"))).select("src", "dst")
+    return both.where(_enough(F.col("shared"), F.col("n") + F.col("m"))).select("src", "dst")
 
 
 def _hub_pairs(postings: DataFrame, members: DataFrame, turn: int) -> DataFrame:
-    """Each group's members with one member of one other group, or of their own."""
-    order = F.xxhash64("group", F.lit(turn))
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "group", "n", "kind")).alias("hub"))
+    """Each group's members with one member of one other group, or of their own.
+
+    The first hub of a shingle is the text with the fewest shingles of its own: in a family of edited
+    copies that is the one nearest to the original, and so to all others.
+    """
+    order = F.struct(F.when(F.lit(turn == 0), F.col("n_alone")), F.xxhash64("group", F.lit(turn)))
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "group", "n", "n_alone", "kind")).alias("hub"))
     chosen = (
         postings.join(hubs, "shingle")
-        .where(_sizes_fit(F.col("n"), F.col("hub.n")))
+        .where(_sizes_fit("", "hub."))
         .groupBy("group")
         .agg(F.min("hub").alias("hub"))
     )
@@ -70,7 +81,7 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, labels: DataFrame) ->
     members = members.join(labels.withColumnRenamed("vertex", "kind"), "kind", "left").select(
         "group", "kind", F.coalesce("component", "kind").alias("component")
     )
-    placed = postings.select("shingle", "at", "n", "group").join(members.select("group", "component").distinct(), "group")
+    placed = postings.select("shingle", "at", "n", "n_alone", "group").join(members.select("group", "component").distinct(), "group")
     # Most shingles now belong to one component; of the others, only what is outside the largest is joined to all.
     main = placed.groupBy("shingle").agg(
         F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
@@ -82,7 +93,7 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, labels: DataFrame) ->
     side = [F.struct(F.col(f"{x}.group").alias("group"), F.col(f"{x}.component").alias("component"), F.col(f"{x}.n").alias("n")) for x in "ab"]
     left = side[0] < side[1]
     shared = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _sizes_fit(F.col("a.n"), F.col("b.n")))
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _sizes_fit("a.", "b."))
         .select(
             F.least(*side).alias("a"), F.greatest(*side).alias("b"),
             F.when(left, F.col("a.at")).otherwise(F.col("b.at")).alias("a_at"),
@@ -93,7 +104,7 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, labels: DataFrame) ->
     )
     most = F.col("shared") + F.least(F.col("a.n") - F.col("a_at"), F.col("b.n") - F.col("b_at")) - 1
     # Members of one group meet on the group's own entry, which counts no shingle.
-    fits = (F.col("a.group") == F.col("b.group")) | ((100 + NEAR) * most >= NEAR * (F.col("a.n") + F.col("b.n")))
+    fits = (F.col("a.group") == F.col("b.group")) | _enough(most, F.col("a.n") + F.col("b.n"))
     pairs = shared.where(fits).select("a", "b")
     for x, name in (("a", "src"), ("b", "dst")):
         ends = members.select(F.col("group").alias("g"), F.col("component").alias("c"), F.col("kind").alias(name))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedtables.llm.rows import REST, adding, carry
-from feedtables.llm.totals import dealt, distinct, with_totals
+from feedtables.llm.totals import dealt, with_totals
 from feedtables.llm.words import find_words, mix, window_hashes
 
 #: Two sets are near when 100 * shared >= NEAR * union.
@@ -35,20 +35,22 @@ def rare_first_sets(documents: DataFrame, id_column: str, text_column: str, widt
         keys, at = window_hashes(hashes, words.first, width)
         short = np.flatnonzero((words.counts > 0) & (words.counts < width))
         rest = [window_hashes(hashes[words.first[d] : words.first[d + 1]], np.array([0, n]), n)[0] for d, n in zip(short, words.counts[short])]
+        owner = np.concatenate([words.documents()[at], short]).astype(np.int32)
         keys = np.concatenate([keys, *rest])
-        owner = np.concatenate([words.documents()[at], short])
-        order = np.lexsort((keys, owner))
+        del words, hashes, at
+        order = np.argsort(keys, kind="stable")
         keys, owner = keys[order], owner[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
         keys, owner = keys[new], owner[new]
         # Frequencies only rank shingles and may be too high for a few, so they go by fewer bits.
-        found, _, begins, index = distinct(keys & coarse)
-        return found, np.diff(begins, append=len(keys)).astype(np.uint64), (keys, owner, index)
+        begins = np.flatnonzero(np.diff(keys & coarse, prepend=~keys[:1]))
+        frequency = np.diff(begins, append=len(keys))
+        return keys[begins] & coarse, frequency.astype(np.uint64), (keys, owner, frequency)
 
     def finish(rows: pa.Table, totals: np.ndarray, known) -> pa.Table:
-        keys, owner, index = known
-        frequency = totals[index]
+        keys, owner, here = known
+        frequency = np.repeat(totals, here)
         sizes = np.bincount(owner, minlength=len(rows))
         alone = np.bincount(owner, frequency == 1, len(rows)).astype(np.int64)
         near = (sizes > 0) & (sizes - alone >= least_shared(sizes))

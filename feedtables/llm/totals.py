@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in one part.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Least text for each pair of a part and a range of keys: as the corpus grows so do the parts,
 #: or there would be more packets than documents.
 PACKET_BYTES = 1 << 10

@@ -19,6 +19,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # Random 64-bit value of each byte; white space is worth nothing, so it may trail a word.
 _VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LINE_VALUE = _VALUE.copy()
+_LINE_VALUE[ord("\n")] = 0
 _VALUE[list(WHITE_SPACE)] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -46,6 +48,22 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of bytes; bytes between two spans must be worth 0."""
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(out):
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + _CHUNK, "right")))
+        piece = data[begin : ends[to - 1]]
+        values = worth[piece]
+        values *= _power(_BASE, len(piece))
+        where = starts[at:to] - begin
+        out[at:to] = np.add.reduceat(values, where) * _power(_INVERSE, len(piece))[where]
+        at = to
+    return mix(out)
+
+
 @dataclass
 class Words:
     """Words of a batch: byte range of each in ``data``, and the range of words of each document."""
@@ -69,18 +87,7 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """64-bit hash of each word's bytes, A-Z folded to lower case if asked."""
-        out = np.empty(len(self.starts), np.uint64)
-        at = 0
-        while at < len(out):
-            begin = self.starts[at]
-            to = max(at + 1, int(np.searchsorted(self.ends, begin + _CHUNK, "right")))
-            piece = self.data[begin : self.ends[to - 1]]
-            values = _VALUE[_LOWER[piece] if lower else piece]
-            values *= _power(_BASE, len(piece))
-            where = self.starts[at:to] - begin
-            out[at:to] = np.add.reduceat(values, where) * _power(_INVERSE, len(piece))[where]
-            at = to
-        return mix(out)
+        return span_hashes(self.data, self.starts, self.ends, _VALUE[_LOWER] if lower else _VALUE)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +116,17 @@ def find_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
+def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of each line that has a word, white space included, and the index of its document."""
+    if not len(words):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    starts = np.unique(np.concatenate([words.offsets[:-1], np.flatnonzero(words.data == ord("\n")) + 1]))
+    starts = starts[starts < len(words.data)]
+    hashes = span_hashes(words.data, starts, np.append(starts[1:], len(words.data)), _LINE_VALUE)
+    line = np.unique(np.searchsorted(starts, words.starts, "right") - 1)
+    return hashes[line], np.searchsorted(words.offsets, starts[line], "right") - 1
+
+
 def window_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rabin-Karp hash of every run of ``width`` words inside one document, and where it starts."""
     n = len(hashes) - width + 1
