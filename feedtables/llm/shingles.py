@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedtables.llm.rows import REST, adding, carry
-from feedtables.llm.totals import dealt, with_totals
+from feedtables.llm.totals import dealt, short_keys, with_totals
 from feedtables.llm.words import find_words, mix, window_hashes
 
 #: Two sets are near when 100 * shared >= NEAR * union.
@@ -78,7 +78,6 @@ def rare_first_sets(documents: DataFrame, id_column: str, text_column: str, widt
         })
 
     rows, parts = dealt(carry(documents, id=id_column, text=text_column), "text", "id", "part")
-    bits = min(64, 34 + parts.bit_length())  # two shingles of a corpus share these in about one of 1,000 cases
-    coarse = np.uint64((2**64 - 1) ^ (2 ** (64 - bits) - 1))
+    coarse = short_keys(parts)
     schema = adding(rows.drop("part"), "n_shingles bigint, n_alone bigint, kind bigint, again boolean, shingles array<bigint>")
     return with_totals(rows, "part", parts, ask, finish, schema, "sum")

@@ -39,18 +39,26 @@ def count_parts(text_bytes: int) -> int:
 
 def pack(values: np.ndarray) -> bytes:
     """64-bit values as planes of bytes, low bytes first, without the planes that are all zero."""
+    values = values.T.ravel()
     top = int(values.max()) if len(values) else 0
     width = (top.bit_length() + 7) // 8
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def unpack(packed, n: int) -> np.ndarray:
-    """What ``pack`` packed; n is the number of values."""
-    out = np.zeros((n, 8), np.uint8)
-    if n and len(packed):
-        planes = np.frombuffer(packed, np.uint8).reshape(-1, n)
+def unpack(packed, n: int, columns: int = 0) -> np.ndarray:
+    """What ``pack`` packed: n values, or n rows of some columns."""
+    size = n * max(1, columns)
+    out = np.zeros((size, 8), np.uint8)
+    if size and len(packed):
+        planes = np.frombuffer(packed, np.uint8).reshape(-1, size)
         out[:, : len(planes)] = planes.T
-    return out.view("<u8").ravel()
+    values = out.view("<u8").ravel()
+    return values.reshape(columns, n).T if columns else values
+
+
+def short_keys(parts: int) -> np.uint64:
+    """A mask for keys that may be taken for another in one of 1,000 cases; it saves a third of their bytes."""
+    return np.uint64(2**64 - 2 ** (30 - min(30, parts.bit_length())))
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,13 +80,13 @@ def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def with_totals(
-    documents: DataFrame, part: str, parts: int, ask: Ask, finish: Finish, schema, combine: str
+    documents: DataFrame, part: str, parts: int, ask: Ask, finish: Finish, schema, combine: str, columns: int = 0
 ) -> DataFrame:
     """Rows that ``finish`` makes of each part's documents, given the values of the whole corpus.
 
     ``documents`` has a column ``part`` (0 to parts - 1) that deals its rows.  ``ask`` returns the
-    sorted distinct 64-bit keys of a part, one unsigned value for each, and anything that ``finish``
-    can use again.  ``combine`` is "sum" or "min".  ``finish`` gets the rows, the combined values in
+    sorted distinct 64-bit keys of a part, one unsigned value for each (or a row of ``columns``), and
+    anything that ``finish`` can use again.  ``combine`` is "sum" or "min".  ``finish`` gets the rows, the combined values in
     the order of the keys, and that third thing.
     """
     gather = {"sum": np.add, "min": np.minimum}[combine]
@@ -101,7 +109,7 @@ def with_totals(
     def answer(packets: pa.Table) -> pa.Table:
         sizes = packets["n"].to_numpy()
         keys = np.concatenate([np.cumsum(unpack(k.as_buffer(), n), dtype=np.uint64) for k, n in zip(packets["keys"], sizes)])
-        values = np.concatenate([unpack(v.as_buffer(), n) for v, n in zip(packets["values"], sizes)])
+        values = np.concatenate([unpack(v.as_buffer(), n, columns) for v, n in zip(packets["values"], sizes)])
         _, order, begins, index = distinct(keys)
         changed = gather.reduceat(values[order], begins)[index] ^ values
         ends = np.cumsum(sizes)
@@ -116,7 +124,7 @@ def with_totals(
         cuts = _ranges(keys, parts)
         values = values.astype(np.uint64)
         for k, n, changed in zip(answers["range"].to_numpy(), answers["n"].to_numpy(), answers["changed"]):
-            values[cuts[k] : cuts[k + 1]] ^= unpack(changed.as_buffer(), n)
+            values[cuts[k] : cuts[k + 1]] ^= unpack(changed.as_buffer(), n, columns)
         return finish(rows, values, known)
 
     packets = placed.groupBy(part).applyInArrow(send, "sender int, range int, n int, keys binary, values binary")
