@@ -17,6 +17,10 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(WHITE_SPACE)] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+_IS_STOP = np.zeros(256, bool)
+_IS_STOP[list(b".,;:!?")] = True
 # Random 64-bit value of each byte; white space is worth nothing, so it may trail a word.
 _VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LINE_VALUE = _VALUE.copy()
@@ -102,12 +106,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The words of every text of a string column."""
+def find_words(texts: pa.Array | pa.ChunkedArray, punctuation: bool = False) -> Words:
+    """The words of every text of a string column; with ``punctuation`` what follows a letter begins a word of its own."""
     data, offsets = text_bytes(texts)
     inside = _IS_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if punctuation:
+        edge[1:-1] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | edge[1:-1]
     ends = inside.copy()
