@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.rows import adding, carry, restore
+from feedtables.llm.words import sliced
 
 #: How the vocabulary's authors split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,14 +66,6 @@ def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _small(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` in ``column``."""
-    for batch in batches:
-        step = max(1, len(batch) * BATCH_BYTES // (batch[column].nbytes + 1))
-        for start in range(0, len(batch), step):
-            yield batch.slice(start, step)
-
-
 def _with_ids(batch: pa.RecordBatch, path: str) -> pa.RecordBatch:
     encoding = load(path)
     ids = [encode(encoding, text or "") for text in batch["text"].to_pylist()]
@@ -95,7 +88,7 @@ def encode_texts(documents: DataFrame, ranks: str, text_column: str = "text", de
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, "text"):
+        for batch in sliced(batches, "text", BATCH_BYTES):
             batch = _with_ids(batch, ranks)
             yield _with_bytes(batch, ranks) if decode else batch
 
@@ -109,7 +102,7 @@ def decode_ids(tokens: DataFrame, ranks: str, ids_column: str = "token_ids") ->
     """``tokens`` with ``decoded``, the bytes that its ids stand for; no ids or null give no bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, "token_ids"):
+        for batch in batches:
             yield _with_bytes(batch, ranks)
 
     rows = carry(tokens, token_ids=ids_column)

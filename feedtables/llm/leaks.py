@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.rows import adding, carry, restore
-from feedtables.llm.words import find_words, window_hashes
+from feedtables.llm.words import find_words, sliced, window_hashes
 
 #: Words in a seed, and among how many neighbouring seeds one is kept: 7 words in a row always hold one.
 SEED = 4
@@ -126,13 +126,6 @@ def _scores(items: Items, hashes: np.ndarray, first: np.ndarray) -> tuple[np.nda
     return document, item, share
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        step = max(1, len(batch) * BATCH_BYTES // (batch["text"].nbytes + 1))
-        for start in range(0, len(batch), step):
-            yield batch.slice(start, step)
-
-
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, text_column: str = "text", least_score: float = LEAST_SCORE
 ) -> DataFrame:
@@ -157,7 +150,7 @@ def find_leaks(
 
         def count(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             found = np.zeros(len(items.keys), np.int64)
-            for batch in _texts(batches):
+            for batch in sliced(batches, "text", BATCH_BYTES):
                 words = find_words(batch["text"])
                 found += np.bincount(items.find(words.hashes(lower=True), words.first)[0], minlength=len(found))
             seen = np.flatnonzero(found)
@@ -169,7 +162,7 @@ def find_leaks(
         items.keep_rare(counts)
 
         def look(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
-            for batch in _texts(batches):
+            for batch in sliced(batches, "text", BATCH_BYTES):
                 words = find_words(batch["text"])
                 leaks = batch["leaks"].to_pylist()
                 best: dict[tuple[int, int], float] = {}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.rows import adding, carry, restore
-from feedtables.llm.words import Words, find_words, line_hashes, mix
+from feedtables.llm.words import Words, find_words, line_hashes, mix, sliced
 
 #: Shorter repeats than this many words are common in prose and don't count.
 LEAST_REPEAT = 10
@@ -158,17 +158,10 @@ def judge_quality(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.cumsum(batch["text"].fill_null("").cast(pa.large_binary()).value_lengths().fill_null(0).to_numpy())
-            start = 0
-            while start < len(batch):
-                done = sizes[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right")))
-                part = batch.slice(start, end - start)
-                for name, values in judge(part["text"]).items():
-                    part = part.append_column(name, pa.array(values))
-                yield part
-                start = end
+        for batch in sliced(batches, "text", BATCH_BYTES):
+            for name, values in judge(batch["text"]).items():
+                batch = batch.append_column(name, pa.array(values))
+            yield batch
 
     rows = carry(documents, text=text_column)
     numbers = ", ".join(f"{c} bigint" for c in RESULTS[:-2])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.totals import distinct
-from feedtables.llm.words import find_words
+from feedtables.llm.words import find_words, sliced
 
 VOCABULARY = 49_408
 #: Different words that a worker remembers before it starts afresh, and bytes of text at once.
@@ -77,11 +77,8 @@ def word_token_ids(documents: DataFrame, tokenizer: str, end: int, id_column: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _known:
             _known[tokenizer] = WordIds(tokenizer)
-        for batch in batches:
-            step = max(1, len(batch) * BATCH_BYTES // (batch["text"].nbytes + 1))
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                yield pa.record_batch({"id": part["id"], "token_ids": pa.array(_known[tokenizer].encode(part["text"], end), pa.binary())})
+        for batch in sliced(batches, "text", BATCH_BYTES):
+            yield pa.record_batch({"id": batch["id"], "token_ids": pa.array(_known[tokenizer].encode(batch["text"], end), pa.binary())})
 
     rows = documents.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.col(f"`{text_column}`").alias("text"))
     return rows.mapInArrow(run, "id bigint, token_ids binary")

@@ -6,6 +6,7 @@ the bytes of an Arrow string column directly, so no Python object is made for a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,6 +69,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, worth: n
     return mix(out)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes in ``column``, or of one row."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + limit, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 @dataclass
 class Words:
     """Words of a batch: byte range of each in ``data``, and the range of words of each document."""
