@@ -92,8 +92,12 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, labels: DataFrame) ->
     apart = (F.col("a.component") != F.col("b.component")) & once
     side = [F.struct(F.col(f"{x}.group").alias("group"), F.col(f"{x}.component").alias("component"), F.col(f"{x}.n").alias("n")) for x in "ab"]
     left = side[0] < side[1]
+    # At most so many shingles are shared before and from this one on; those that no other set has come first.
+    before = F.least(*(F.col(f"{x}.at") - F.col(f"{x}.n_alone") for x in "ab"))
+    most = before + F.least(*(F.col(f"{x}.n") - F.col(f"{x}.at") for x in "ab"))
+    fits = _sizes_fit("a.", "b.") & _enough(most, F.col("a.n") + F.col("b.n"))
     shared = (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _sizes_fit("a.", "b."))
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & fits)
         .select(
             F.least(*side).alias("a"), F.greatest(*side).alias("b"),
             F.when(left, F.col("a.at")).otherwise(F.col("b.at")).alias("a_at"),
@@ -137,7 +141,7 @@ def join_near_duplicates(
     members = sets.select("group", "kind")
     groups = sets.groupBy("group").agg(F.min(F.struct("kind", "n", "n_alone", "prefix")).alias("first")).select("group", "first.*")
     postings = groups.select("group", "kind", "n", "n_alone", F.posexplode("prefix").alias("at", "shingle")).where("at >= n_alone")
-    own = groups.select("group", "kind", "n", "n_alone", F.lit(0).alias("at"), F.col("group").alias("shingle"))
+    own = groups.select("group", "kind", "n", "n_alone", F.col("n_alone").alias("at"), F.col("group").alias("shingle"))
     postings = reliable_checkpoint(postings.unionByName(own))
 
     links = None
