@@ -92,9 +92,8 @@ def _pairs_apart(postings: DataFrame, members: DataFrame, labels: DataFrame) ->
     apart = (F.col("a.component") != F.col("b.component")) & once
     side = [F.struct(F.col(f"{x}.group").alias("group"), F.col(f"{x}.component").alias("component"), F.col(f"{x}.n").alias("n")) for x in "ab"]
     left = side[0] < side[1]
-    # At most so many shingles are shared before and from this one on; those that no other set has come first.
-    before = F.least(*(F.col(f"{x}.at") - F.col(f"{x}.n_alone") for x in "ab"))
-    most = before + F.least(*(F.col(f"{x}.n") - F.col(f"{x}.at") for x in "ab"))
+    # Near sets have their first common shingle early enough for all the others to follow it.
+    most = F.least(*(F.col(f"{x}.n") - F.col(f"{x}.at") for x in "ab"))
     fits = _sizes_fit("a.", "b.") & _enough(most, F.col("a.n") + F.col("b.n"))
     shared = (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & fits)

@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed files, in the order of the documents.
 
-Format.  A folder ``blocks`` has one row for each block of about ``BLOCK`` tokens: ``part`` and ``block``
-(their order is that of the tokens), the ``ids`` of its documents and how many tokens each has, the
+Format.  A folder ``blocks`` has one row for each block of about ``BLOCK`` tokens: its ``part`` and its
+``start`` in that part (their order is that of the tokens), the ``ids`` of its documents and how many tokens each has, the
 rANS ``stream`` with its checkpoints, and a CRC-32 of the tokens.  Each block decodes by itself with the
 table in folder ``frequencies``, which all share.  A document is never split between blocks.
 """
@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedtables.llm.rans import Block, Coder, share_out
@@ -25,7 +24,7 @@ from feedtables.session import staging_path
 
 BLOCK = 1 << 20
 BLOCKS = (
-    "part int, block int, n_tokens bigint, ids array<bigint>, lengths array<bigint>, "
+    "part int, start bigint, n_tokens bigint, ids array<bigint>, lengths array<bigint>, "
     "stream binary, states binary, places array<bigint>, crc bigint"
 )
 
@@ -58,7 +57,7 @@ def write_tokens(tokens: DataFrame, path: str, size: int = VOCABULARY) -> None:
     table.coalesce(1).write.parquet(f"{path}/frequencies")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, number = Coder(frequencies), TaskContext.get().partitionId(), 0
+        coder, part, start = Coder(frequencies), TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         held: list[np.ndarray] = []
         waiting = 0
@@ -67,7 +66,7 @@ def write_tokens(tokens: DataFrame, path: str, size: int = VOCABULARY) -> None:
             joined = np.concatenate(held)
             coded = coder.encode(joined)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "block": number, "n_tokens": coded.size, "ids": ids, "lengths": [len(h) for h in held],
+                "part": part, "start": start, "n_tokens": coded.size, "ids": ids, "lengths": [len(h) for h in held],
                 "stream": coded.stream, "states": coded.states, "places": coded.places, "crc": zlib.crc32(joined.astype("<u4")),
             }], schema)
 
@@ -78,13 +77,13 @@ def write_tokens(tokens: DataFrame, path: str, size: int = VOCABULARY) -> None:
                 waiting += len(held[-1])
                 if waiting >= BLOCK:
                     yield block()
-                    ids, held, waiting, number = [], [], 0, number + 1
+                    ids, held, waiting, start = [], [], 0, start + waiting
         if ids:
             yield block()
 
     numbers = pa.list_(pa.int64())
     schema = pa.schema([
-        ("part", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()), ("ids", numbers), ("lengths", numbers),
+        ("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", numbers), ("lengths", numbers),
         ("stream", pa.binary()), ("states", pa.binary()), ("places", numbers), ("crc", pa.int64()),
     ])
     tokens = tokens.select("id", "token_ids")
@@ -97,12 +96,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     frequencies = np.zeros(len(table), np.uint32)
     frequencies[table["token"].to_numpy()] = table["frequency"].to_numpy()
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    # Starts add up over parts first, of which there are few, and then over the blocks of each.
-    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    parts = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("n_tokens").over(W.partitionBy("part").orderBy("block")) - F.col("n_tokens")
-    starts = blocks.select("part", "block", inside.alias("inside")).join(parts, "part")
-    starts = starts.select("part", "block", (F.col("before") + F.col("inside")).alias("start"))
+    # One number for each task that wrote.
+    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").toArrow()
+    before = dict(zip(parts["part"].to_pylist(), (np.cumsum(parts["n"].to_numpy()) - parts["n"].to_numpy()).tolist()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
@@ -111,16 +107,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 row = batch.slice(k, 1).to_pylist()[0]
                 joined = coder.decode(Block(row["n_tokens"], row["stream"], row["states"], row["places"])).astype("<u4")
                 if zlib.crc32(joined) != row["crc"]:
-                    raise ValueError(f"block {row['block']} of part {row['part']} is damaged")
+                    raise ValueError(f"the block at {row['start']} of part {row['part']} is damaged")
                 ends = np.cumsum(row["lengths"], dtype=np.int64)
                 yield pa.record_batch({
-                    "part": pa.array([row["part"]] * len(ends), pa.int32()), "block": pa.array([row["block"]] * len(ends), pa.int32()),
-                    "id": pa.array(row["ids"], pa.int64()), "inside": pa.array(ends - row["lengths"], pa.int64()),
+                    "id": pa.array(row["ids"], pa.int64()),
+                    "start": pa.array(before[row["part"]] + row["start"] + ends - row["lengths"], pa.int64()),
                     "token_ids": pa.array([joined[e - n : e].tobytes() for n, e in zip(row["lengths"], ends)], pa.binary()),
                 })
 
-    rows = blocks.mapInArrow(decode, "part int, block int, id bigint, inside bigint, token_ids binary")
-    return rows.join(starts, ["part", "block"]).select("id", (F.col("start") + F.col("inside")).alias("start"), "token_ids")
+    return blocks.mapInArrow(decode, "id bigint, start bigint, token_ids binary")
 
 
 def tokenizer_file() -> str:
@@ -132,7 +127,7 @@ def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, as read back from token files of all: where its tokens start, how many they are, and their CRC-32."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held = staging_path(spark, "token-ids")
-    word_token_ids(documents, tokenizer_file(), end=1).write.parquet(held)
+    word_token_ids(documents, tokenizer_file(), end=1).write.option("compression", "zstd").parquet(held)
     path = staging_path(spark, "token-files")
     write_tokens(spark.read.schema("id bigint, token_ids binary").parquet(held), path)
     return read_tokens(spark, path).select(
