@@ -19,14 +19,33 @@ def _path(path: str) -> str:
     return "$" + "".join(f"['{part}']" for part in path.split("."))
 
 
+# Spark's parser stops after the first value and ignores any text behind it.
+# Read as the first of two array elements, a value that ends early or goes on
+# leaves the second one missing or out of place.
+_MARK = "end of the JSON text"
+
+
+def _alone(value: Column) -> Column:
+    """The value of a JSON text that holds exactly one; NULL otherwise."""
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]')))
+
+    def first(v: Column) -> Column:
+        whole = (F.try_variant_get(v, "$[1]", "string") == _MARK) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+    # The lambda names the parsed text, so it is parsed once.
+    return F.transform(F.array(pair), first)[0]
+
+
 def parse(value: Column) -> Column:
-    """Parse JSON text; malformed text fails the job."""
-    return F.parse_json(value)
+    """Parse JSON text; malformed text, or text after the value, fails the job."""
+    message = F.format_string("not valid JSON: %s", F.substring(value, 1, 200))
+    return F.when(value.isNotNull(), F.coalesce(_alone(value), F.raise_error(message)))
 
 
 def try_parse(value: Column) -> Column:
-    """Parse JSON text; malformed text gives NULL."""
-    return F.try_parse_json(value)
+    """Parse JSON text; malformed text, or text after the value, gives NULL."""
+    return _alone(value)
 
 
 def at(v: Column, path: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedtables.session import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component`` (smallest vertex of its component) for an edge list.
 
     ``edges`` has columns src and dst; links are undirected.
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         edges.select(F.col("dst").alias("vertex"))
     ).distinct()
     labels = reliable_checkpoint(vertices.select("vertex", F.col("vertex").alias("component")))
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among each vertex's neighbours.
         neighbour = both.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(
             F.col("src").alias("vertex")
@@ -46,7 +46,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+            return labels

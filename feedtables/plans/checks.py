@@ -227,21 +227,21 @@ def feed_file_integrity(spark: SparkSession, folder: str) -> DataFrame:
     is_header = F.coalesce(json.is_object(header), F.lit(False))
     per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("line_no").alias("n_distinct"),
         F.min("line_no").alias("lo"),
         F.max("line_no").alias("hi"),
         F.collect_set("_table").alias("tables"),
         F.max(F.when(F.col("line_no") == 0, is_header)).alias("has_header"),
         F.max_by("value", "line_no").alias("last_value"),
     )
+    # Positions are told apart by themselves; beside the last line they would drag every text along.
+    positions = lines.select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count("line_no").alias("n_distinct"))
+    per_file = per_file.join(positions, "file_id", "left")
     files = t.files.select("file_id", "feed_kind")
     joined = per_file.join(files, "file_id", "full_outer")
     last = json.try_parse(F.col("last_value"))
     eof = F.coalesce(json.is_object(last) & json.is_true(last, "EOF"), F.lit(False))
-    expected_table = F.when(F.col("feed_kind") == "full", F.lit("full")).when(
-        F.col("feed_kind") == "update", F.lit("update")
-    )
-    wrong_table = F.exists("tables", lambda x: expected_table.isNull() | (x != expected_table))
+    # Other kinds have no line table of their own.
+    wrong_table = F.col("feed_kind").isin("full", "update") & F.exists("tables", lambda x: x != F.col("feed_kind"))
     has_lines = F.col("n").isNotNull()
     faults = F.array(
         F.when(~has_lines, F.lit("no_lines")),

@@ -399,8 +399,7 @@ j as (
 select file_id, 'no_lines' as fault from j where n is null
 union all select file_id, 'not_in_manifest' from j where n is not null and feed_kind is null
 union all select file_id, 'wrong_table' from j where n is not null and feed_kind is not null
-  and ((feed_kind = 'full' and in_update) or (feed_kind = 'update' and in_full)
-       or feed_kind not in ('full', 'update'))
+  and ((feed_kind = 'full' and in_update) or (feed_kind = 'update' and in_full))
 union all select file_id, 'line_gap' from j where n is not null and not (lo = 0 and hi = n - 1 and nd = n)
 union all select file_id, 'no_header' from j where n is not null and not has_header
 union all select file_id, 'no_eof' from j where n is not null and not has_eof"""

@@ -28,7 +28,8 @@ SERVICE_SCHEMA = StructType([
 
 def bind_service_rows(rows: DataFrame) -> DataFrame:
     """Service rows from positional ``values`` arrays, checked for arity."""
-    return tables.bind_columns(rows, "values", SERVICE_SCHEMA)
+    service_id = F.try_variant_get(F.get("values", F.lit(0)), "$", "string")
+    return tables.bind_columns(rows, "values", SERVICE_SCHEMA, F.coalesce(service_id, F.lit("without an id")))
 
 
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A store is one folder.  Every write goes to a fresh staging folder that no
 reader looks at; a change becomes visible only when a commit file naming the
 folders of every table is created under ``_commits``.  Commit files are
-numbered and created with "fail if it exists", so two writers cannot both
+numbered and renamed into place with "fail if it exists", so two writers cannot both
 publish the same number.  The newest commit file is the state of all tables,
 which makes a change to two tables atomic: readers see both changes or none,
 and a run that stops before its commit leaves nothing visible.  A commit may
@@ -53,6 +53,14 @@ class TableStore:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _rename_new(self, source, target) -> None:
+        """Rename a file; fails if ``target`` exists."""
+        sc = self.spark.sparkContext
+        fs = sc._jvm.org.apache.hadoop.fs
+        context = fs.FileContext.getFileContext(self._fs.getUri(), sc._jsc.hadoopConfiguration())
+        keep = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        context.rename(self._fs.makeQualified(source), self._fs.makeQualified(target), keep)
+
     # -- reading ---------------------------------------------------------------
     def _commit_path(self, seq: int):
         return self._path(f"{self.root}/{COMMITS}/{seq:012d}.json")
@@ -126,11 +134,14 @@ class TableStore:
             "tables": {k: {"folders": v.folders, "schema": v.schema} for k, v in tables.items()},
             "notes": merged_notes,
         }
-        out = self._fs.create(self._commit_path(seq), False)
+        # Written aside and then renamed, so that a stop while writing leaves no half commit.
+        aside = self._path(f"{self.root}/{COMMITS}/{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(aside, False)
         try:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
+        self._rename_new(aside, self._commit_path(seq))
         return Snapshot(seq, tables, merged_notes)
 
 
