@@ -16,7 +16,7 @@ shingle and is still apart, so no link between components is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtables.llm.rows import restore
@@ -40,13 +40,18 @@ def _enough(shared: Column, sizes: Column) -> Column:
     return (100 + NEAR) * shared >= NEAR * sizes
 
 
-def _written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as a table in the shared folder, without the plan that made them."""
-    path = staging_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """``rows`` as a table at ``path``, without the plan that made them."""
+    rows.write.partitionBy(*by).option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written and no result reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of kinds (src, dst) whose sets are near."""
     sets = sets.select("kind", "shingles")
@@ -128,15 +133,23 @@ def join_near_duplicates(
     have none and link with nothing.  Rows with equal ids are separate documents that share an id.  A
     component whose ids are all null has a null ``component_id``.  An empty table gives an empty table.
     """
-    rows = _written(rare_first_sets(documents, id_column, text_column, width, keep_text), "shingles")
-    sets = rows.where("kind is not null")
+    # Shingles are needed only until all links are known, so they are written apart from the documents.
+    spark, path, sets_path = documents.sparkSession, staging_path(documents.sparkSession, "shingles"), staging_path(documents.sparkSession, "sets")
+    found = rare_first_sets(documents, id_column, text_column, width, keep_text)
+    found = found.withColumn("is_set", F.explode(F.when(F.col("kind").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    found = found.withColumns({
+        "text": F.when(~F.col("is_set"), F.col("text")), "shingles": F.when(F.col("is_set"), F.col("shingles")),
+    })
+    found = _written(found, path, "is_set")
+    rows, sets = found.where("not is_set"), found.where("is_set")
     prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * NEAR / 100) + 1
     sets = _written(
         sets.dropDuplicates(["kind"])
         .withColumn("prefix", F.slice("shingles", F.lit(1), prefix.cast("int")))
         .select("kind", "shingles", "prefix", "n_alone", F.col("n_shingles").alias("n"), F.xxhash64("prefix", "n_shingles").alias("group")),
-        "sets",
+        sets_path,
     )
+    _remove(spark, f"{path}/is_set=true")
     members = sets.select("group", "kind")
     groups = sets.groupBy("group").agg(F.min(F.struct("kind", "n", "n_alone", "prefix")).alias("first")).select("group", "first.*")
     postings = groups.select("group", "kind", "n", "n_alone", F.posexplode("prefix").alias("at", "shingle")).where("at >= n_alone")
@@ -150,6 +163,7 @@ def join_near_duplicates(
     labels = connected_components(links)
     links = links.union(reliable_checkpoint(_links(_pairs_apart(postings, members, labels), sets)))
     labels = connected_components(links).withColumnRenamed("vertex", "kind")
+    _remove(spark, sets_path)
 
     first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "kind"))
     kinds = rows.where("kind is not null").groupBy("kind").agg(first.alias("first"))
