@@ -129,14 +129,18 @@ def nested_schedules(
 
     Also keeps line_id, file_id and line_no to locate each record.  Parents
     and children come from the same row, so the two relations always agree
-    on ids, and a parent without calling points keeps an empty array.
+    on ids, and a parent without calling points keeps an empty array.  The
+    children are read through the dates, so a bad date fails a job that uses
+    the children only.
     """
+    parent = parent_fields(F.col("record"))
+    dated = parent[-2].isNotNull() & parent[-1].isNotNull()
     extracted = parse_records(lines).select(
         "line_id",
         "file_id",
         "line_no",
-        *parent_fields(F.col("record")),
-        calling_points(F.col("record")).alias("children"),
+        *parent,
+        F.when(dated, calling_points(F.col("record"))).alias("children"),
     )
     return _numbered(extracted, files, file_order)
 

@@ -144,8 +144,8 @@ def upsert_into(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """
     t = FeedTables(spark, folder)
     nested = reliable_checkpoint(schedules_nested(spark, folder))
-    new_parents = schedules.parents_of(nested).withColumnRenamed("scheduleDayRuns", "scheduledayruns")
-    new_children = schedules.children_of(nested)
+    new_parents = tables.conform_services(schedules.parents_of(nested)).withColumnRenamed("scheduleDayRuns", "scheduledayruns")
+    new_children = tables.conform_segments(schedules.children_of(nested))
     new_ids = new_parents.select("id")
     kept_parents = t.loaded_service.join(new_ids, "id", "left_anti")
     kept_children = t.loaded_segment.join(
