@@ -1,12 +1,12 @@
 """Benchmark items that a training corpus contains, verbatim or edited.
 
-Short runs of words of each test item are its seeds.  The corpus tells how often each occurs, and of
-neighbouring seeds only the rarest is kept, so that common phrases don't call for comparisons.  Where
-a document has a seed, the passage around it is aligned with the item by Smith-Waterman: the score
-allows for changed, added and missing words.
+Every run of ``SEED`` words of a test item is a seed, as any of them may be all that edits left.  Where a
+document has a seed, the passage around it is aligned with the item by Smith-Waterman: the score
+allows for changed, added and missing words.  Common phrases lead to many passages that have little
+else of the item; those whose words cannot add up to the least score are told before the alignment.
 
-The corpus is read twice, for the counts and for the passages, and never shuffled.  Test items go to
-every task in blocks of at most ``BLOCK_BYTES``, however many there are.
+The corpus is read once and never shuffled.  Test items go to every task in blocks of at most
+``BLOCK_BYTES``, however many there are.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from feedtables.llm.rows import adding, carry, restore
 from feedtables.llm.words import find_words, sliced, window_hashes
 
-#: Words in a seed, and among how many neighbouring seeds one is kept: 7 words in a row always hold one.
+#: Words in a seed.
 SEED = 4
-NEIGHBOURS = 4
 #: Points for a word that agrees, one that differs, and one that is missing on either side.
 SAME, DIFFERENT, MISSING = 2, -1, -1
 #: An item is leaked if a passage has this share of the most points, from items of so many words.
@@ -33,6 +32,8 @@ BLOCK_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
 #: Cells of all alignments made at once, for each word of the items.
 CELLS = 1 << 20
+#: Pairs of a seed in a text and an item that has it, looked at together.
+PAIRS = 1 << 20
 
 
 class Items:
@@ -45,13 +46,11 @@ class Items:
         seeds, at = window_hashes(self.words, self.first, SEED)
         item = np.searchsorted(self.first, at, "right") - 1
         long_ = np.diff(self.first)[item] >= LEAST_WORDS
-        self._index(seeds[long_], item[long_], (at - self.first[item])[long_])
-
-    def _index(self, seeds: np.ndarray, item: np.ndarray, at: np.ndarray) -> None:
+        seeds, item, at = seeds[long_], item[long_], (at - self.first[item])[long_]
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.at = seeds[order], item[order], at[order]
-        self.keys, self.begins = np.unique(self.seeds, return_index=True)
-        self.ends = np.append(self.begins[1:], len(self.seeds))
+        self.item, self.at = item[order], at[order]
+        self.keys, self.begins = np.unique(seeds[order], return_index=True)
+        self.ends = np.append(self.begins[1:], len(seeds))
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[(self.keys >> np.uint64(44)).astype(np.int64)] = True
 
@@ -63,20 +62,6 @@ class Items:
         hit = self.keys[np.minimum(key, len(self.keys) - 1)] == runs[maybe] if len(self.keys) else np.zeros(0, bool)
         return key[hit], at[maybe[hit]]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep the rarest seed of each run of neighbours."""
-        each = counts[np.searchsorted(self.keys, self.seeds)]
-        by_place = np.lexsort((self.at, self.item))
-        item, rank = self.item[by_place], np.empty(len(each), np.int64)
-        rank[np.lexsort((self.seeds, each))] = np.arange(len(each))
-        rank, kept = rank[by_place], np.zeros(len(each), bool)
-        for start in range(len(each)):
-            end = min(start + NEIGHBOURS, int(np.searchsorted(item, item[start], "right")))
-            if end - start == NEIGHBOURS or start == 0 or item[start - 1] != item[start]:
-                kept[start + int(np.argmin(rank[start:end]))] = True
-        chosen = by_place[kept]
-        self._index(self.seeds[chosen], self.item[chosen], self.at[chosen])
-
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Smith-Waterman score of each item (a row of word hashes, 0 beyond its end) with its passage (1 beyond its end)."""
@@ -94,9 +79,42 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def _scores(items: Items, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, items and the share of the most points, for each pair that shares a seed."""
+def most_points(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """What no alignment of an item with its passage can exceed: the points for all its words that the passage has.
+
+    Words are told apart by some bits of their hashes, so this may be too high but never too low.
+    """
+    bits = (8 * passages.shape[1]).bit_length()
+    has = np.zeros((len(items), 1 << bits), bool)
+    np.put_along_axis(has, (passages >> np.uint64(64 - bits)).astype(np.int64), True, axis=1)
+    found = np.take_along_axis(has, (items >> np.uint64(64 - bits)).astype(np.int64), axis=1)
+    return SAME * (found & (items != 0)).sum(axis=1)
+
+
+def _rows(words: np.ndarray, begin: np.ndarray, end: np.ndarray, beyond: int) -> np.ndarray:
+    """Each range of words as a row, filled up with ``beyond``."""
+    at = begin[:, None] + np.arange(max(1, (end - begin).max()))
+    return np.where(at < end[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(beyond))
+
+
+def _scores(items: Items, hashes: np.ndarray, first: np.ndarray, least_score: float) -> Iterator[tuple[int, int, float]]:
+    """Document, item and share of the most points, from ``least_score`` on, for passages that share a seed."""
     key, at = items.find(hashes, first)
+    pairs = np.cumsum(items.ends[key] - items.begins[key])
+    start = 0
+    while start < len(key):
+        done = pairs[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(pairs, done + PAIRS, "right")))
+        document, item, share = _compare(items, hashes, first, key[start:stop], at[start:stop], least_score)
+        leaked = share >= least_score
+        yield from zip(document[leaked], item[leaked], share[leaked])
+        start = stop
+
+
+def _compare(
+    items: Items, hashes: np.ndarray, first: np.ndarray, key: np.ndarray, at: np.ndarray, least_score: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, items and shares for the passages around some seeds; a share that cannot reach ``least_score`` is 0."""
     times = items.ends[key] - items.begins[key]
     entry = np.repeat(items.begins[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
     at, item = np.repeat(at, times), items.item[entry]
@@ -104,8 +122,7 @@ def _scores(items: Items, hashes: np.ndarray, first: np.ndarray) -> tuple[np.nda
     size = np.diff(items.first)[item]
     # Passages that begin within half an item of each other are compared once, with room on both sides.
     slot = (at - items.at[entry] - first[document]) // np.maximum(1, size // 2)
-    spots = np.unique(np.stack([document, item, slot], axis=1), axis=0) if len(item) else np.empty((0, 3), np.int64)
-    document, item, slot = spots.T
+    document, item, slot = np.unique(np.stack([document, item, slot], axis=1), axis=0).T
     size = np.diff(items.first)[item]
     begin = np.maximum(first[document], first[document] + (slot - 1) * np.maximum(1, size // 2))
     end = np.minimum(first[document + 1], first[document] + slot * np.maximum(1, size // 2) + 2 * size)
@@ -113,16 +130,13 @@ def _scores(items: Items, hashes: np.ndarray, first: np.ndarray) -> tuple[np.nda
     order = np.argsort(size, kind="stable")
     start = 0
     while start < len(order):
-        stop = start + max(1, CELLS // int(3 * size[order[start]] + 1))
-        part = order[start:stop]
+        part = order[start : start + max(1, CELLS // int(3 * size[order[start]] + 1))]
         part = part[size[part] <= 2 * size[part[0]]]
-        rows = np.zeros((len(part), size[part].max()), np.uint64)
-        passages = np.ones((len(part), max(1, (end - begin)[part].max())), np.uint64)
-        for k, p in enumerate(part):
-            rows[k, : size[p]] = items.words[items.first[item[p]] : items.first[item[p] + 1]]
-            passages[k, : end[p] - begin[p]] = hashes[begin[p] : end[p]]
-        share[part] = align(rows, passages) / (SAME * size[part])
         start += len(part)
+        rows = _rows(items.words, items.first[item[part]], items.first[item[part] + 1], 0)
+        passages = _rows(hashes, begin[part], end[part], 1)
+        able = np.flatnonzero(most_points(rows, passages) / (SAME * size[part]) >= least_score)
+        share[part[able]] = align(rows[able], passages[able]) / (SAME * size[part[able]])
     return document, item, share
 
 
@@ -135,40 +149,25 @@ def find_leaks(
     gets; ``leaks`` lists items from ``least_score`` on, by id, and is empty for clean documents.
 
     Items of fewer than ``LEAST_WORDS`` words are too short to tell a copy from chance and are passed
-    over, as are null texts on either side.  Repeated items are each found.  An empty benchmark leaves
+    over, as are null texts on either side, and a copy is only seen where ``SEED`` words in a row are unchanged.  Repeated items are each found.  An empty benchmark leaves
     every document clean.
     """
     size = benchmark.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     blocks = size // BLOCK_BYTES + 1
     rows = carry(documents, text=text_column).withColumn("leaks", F.expr("cast(array() as array<struct<item_id:bigint,score:double>>)"))
-    texts = documents.select(F.col(f"`{text_column}`").alias("text")).where("text is not null")
     for block in range(blocks):
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = Items(chosen.select(F.col("item_id").cast("bigint"), "text").toArrow())
         if not len(items.keys):
             continue
 
-        def count(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
-            found = np.zeros(len(items.keys), np.int64)
-            for batch in sliced(batches, "text", BATCH_BYTES):
-                words = find_words(batch["text"])
-                found += np.bincount(items.find(words.hashes(lower=True), words.first)[0], minlength=len(found))
-            seen = np.flatnonzero(found)
-            yield pa.record_batch({"seed": pa.array(seen), "n": pa.array(found[seen])})
-
-        counts = np.zeros(len(items.keys), np.int64)
-        found = texts.mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-        counts[found["seed"].to_numpy()] = found["n"].to_numpy()
-        items.keep_rare(counts)
-
         def look(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text", BATCH_BYTES):
                 words = find_words(batch["text"])
                 leaks = batch["leaks"].to_pylist()
                 best: dict[tuple[int, int], float] = {}
-                for document, item, score in zip(*_scores(items, words.hashes(lower=True), words.first)):
-                    if score >= least_score:
-                        best[document, item] = max(score, best.get((document, item), 0))
+                for document, item, score in _scores(items, words.hashes(lower=True), words.first, least_score):
+                    best[document, item] = max(score, best.get((document, item), 0))
                 for (document, item), score in best.items():
                     leaks[document].append({"item_id": items.ids[item], "score": float(score)})
                 leaks = [sorted(found, key=lambda x: (x["item_id"] is None, x["item_id"] or 0)) for found in leaks]

@@ -74,6 +74,36 @@ def test_leaks_are_found_edited_or_not(spark):
     assert leaks.find_leaks(frame(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 6, 7])
+@pytest.mark.parametrize("verbatim", [0, 3])
+def test_copies_with_edits_all_over_are_found(spark, every, verbatim):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(34))) for i in range(5)]
+    rows = [(i, " ".join(f"new{k}" if k % every == every - 1 else w for k, w in enumerate(text.split()))) for i, text in items]
+    rows += [(100 + 10 * n + i, text) for n in range(verbatim) for i, text in items]
+    found = leaks.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {x["doc_id"]: [leak["item_id"] for leak in x["leaks"]] for x in found} == {i: [i % 10] for i, _ in rows}
+
+
+def test_leaks_equal_alignment_with_whole_texts(monkeypatch):
+    monkeypatch.setattr(leaks, "PAIRS", 50)
+    r = random.Random(4)
+    common = "which of the following is true".split()
+    items = [common + [f"{r.choice('abc')}{r.randint(0, 9)}" for _ in range(r.randint(4, 30))] for _ in range(25)]
+    texts = []
+    for item in items * 4:
+        copy, rate = [], r.random() / 3
+        for word in item:
+            copy += r.choice([[], ["new"], [word, "more"]]) if r.random() < rate else [word]
+        texts.append([f"z{r.randint(0, 99)}" for _ in range(r.randint(0, 60))] + copy + common)
+    index = leaks.Items(pa.table({"item_id": range(len(items)), "text": [" ".join(i) for i in items]}))
+    found = leaks.find_words(pa.array([" ".join(t) for t in texts]))
+    got = {}
+    for document, item, share in leaks._scores(index, found.hashes(lower=True), found.first, 0.5):
+        got[document, item] = max(share, got.get((document, item), 0))
+    shares = {(d, i): align(item, text) / (2 * len(item)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {pair: share for pair, share in shares.items() if share >= 0.5}
+
+
 def test_scores_tell_domains_apart_without_their_own_counts(spark):
     r = random.Random(5)
     rows = [(i, " ".join(r.choice("abcdef" if i % 2 else "uvwxyz") + str(r.randint(0, 5)) for _ in range(60))) for i in range(80)]
