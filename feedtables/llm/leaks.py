@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from feedtables.llm.rows import adding, carry, restore
 from feedtables.llm.words import find_words, sliced, window_hashes
 
-#: Words in a seed.
-SEED = 4
+#: Words in a seed.  Of a copy that reaches half of the points, edits always leave two words in a row, unless a
+#: word is added after nearly each of its own.
+SEED = 2
 #: Points for a word that agrees, one that differs, and one that is missing on either side.
 SAME, DIFFERENT, MISSING = 2, -1, -1
 #: An item is leaked if a passage has this share of the most points, from items of so many words.
@@ -120,12 +121,17 @@ def _compare(
     at, item = np.repeat(at, times), items.item[entry]
     document = np.searchsorted(first, at, "right") - 1
     size = np.diff(items.first)[item]
-    # Passages that begin within half an item of each other are compared once, with room on both sides.
-    slot = (at - items.at[entry] - first[document]) // np.maximum(1, size // 2)
-    document, item, slot = np.unique(np.stack([document, item, slot], axis=1), axis=0).T
-    size = np.diff(items.first)[item]
-    begin = np.maximum(first[document], first[document] + (slot - 1) * np.maximum(1, size // 2))
-    end = np.minimum(first[document + 1], first[document] + slot * np.maximum(1, size // 2) + 2 * size)
+    # Passages that begin within half an item of each other are compared once.
+    slot = first[document] + (at - items.at[entry] - first[document]) // (size // 2) * (size // 2)
+    low = slot.min(initial=0)
+    spot = np.unique((document * len(items.ids) + item) * (len(hashes) - low + 1) + slot - low)
+    spot, slot = np.divmod(spot, len(hashes) - low + 1)
+    document, item = np.divmod(spot, len(items.ids))
+    size, slot = np.diff(items.first)[item], slot + low
+    # More added words than these, on either side of the seed, would cost too many points.
+    room = np.ceil(SAME * size * (1 - least_score) / -MISSING).astype(np.int64)
+    begin = np.maximum(first[document], slot - room)
+    end = np.minimum(first[document + 1], slot + size // 2 + size + room)
     share = np.zeros(len(item))
     order = np.argsort(size, kind="stable")
     start = 0
@@ -149,8 +155,8 @@ def find_leaks(
     gets; ``leaks`` lists items from ``least_score`` on, by id, and is empty for clean documents.
 
     Items of fewer than ``LEAST_WORDS`` words are too short to tell a copy from chance and are passed
-    over, as are null texts on either side, and a copy is only seen where ``SEED`` words in a row are unchanged.  Repeated items are each found.  An empty benchmark leaves
-    every document clean.
+    over, as are null texts on either side, and a copy is only seen where ``SEED`` words in a row are
+    unchanged.  Repeated items are each found.  An empty benchmark leaves every document clean.
     """
     size = benchmark.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     blocks = size // BLOCK_BYTES + 1

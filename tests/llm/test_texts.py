@@ -74,7 +74,7 @@ def test_leaks_are_found_edited_or_not(spark):
     assert leaks.find_leaks(frame(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
-@pytest.mark.parametrize("every", [5, 6, 7])
+@pytest.mark.parametrize("every", [3, 4, 5, 6, 7])
 @pytest.mark.parametrize("verbatim", [0, 3])
 def test_copies_with_edits_all_over_are_found(spark, every, verbatim):
     items = [(i, " ".join(f"w{i}x{k}" for k in range(34))) for i in range(5)]
@@ -104,6 +104,17 @@ def test_leaks_equal_alignment_with_whole_texts(monkeypatch):
     assert got == {pair: share for pair, share in shares.items() if share >= 0.5}
 
 
+@pytest.mark.parametrize("added", [1, 10, 20, 29])
+@pytest.mark.parametrize("place", [3, 15, 26])
+def test_copies_with_added_words_get_their_whole_score(added, place):
+    item = [f"w{k}" for k in range(30)]
+    text = [f"a{k}" for k in range(50)] + item[:place] + [f"b{k}" for k in range(added)] + item[place:] + [f"c{k}" for k in range(50)]
+    found = leaks.find_words(pa.array([" ".join(text)]))
+    index = leaks.Items(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    shares = [share for _, _, share in leaks._scores(index, found.hashes(lower=True), found.first, 0.5)]
+    assert max(shares) == align(item, text) / 60
+
+
 def test_scores_tell_domains_apart_without_their_own_counts(spark):
     r = random.Random(5)
     rows = [(i, " ".join(r.choice("abcdef" if i % 2 else "uvwxyz") + str(r.randint(0, 5)) for _ in range(60))) for i in range(80)]
