@@ -24,7 +24,8 @@ from feedtables.llm.words import Words, find_words, line_hashes, mix, sliced
 
 #: Shorter repeats than this many words are common in prose and don't count.
 LEAST_REPEAT = 10
-MOST_COVERED = 0.5
+#: Well below the half that the base rules allow for repeats of three words or more, which include all longer ones.
+MOST_COVERED = 0.3
 LONGEST = 200
 #: Bytes of text in one suffix array.
 BATCH_BYTES = 2 << 20

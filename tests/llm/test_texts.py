@@ -44,6 +44,15 @@ def test_quality_keeps_prose_and_drops_loops(spark):
     assert {r["doc_id"]: r["kept"] for r in repetition.judge_quality(rows).collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_repeated_passages_alone_can_reject_a_text():
+    def text(passage):  # 200 words, with the passage twice
+        again = [f"p{k}" for k in range(passage)]
+        return " ".join(again + [f"w{k}" for k in range(200 - 2 * passage)] + again)
+    got = repetition.judge(pa.array([text(45), text(25)]))
+    assert got["n_covered_words"].tolist() == [90, 50] and got["longest_repeat"].tolist() == [45, 25]
+    assert got["base_failed"].tolist() == [False, False] and got["kept"].tolist() == [False, True]
+
+
 def align(a, b):
     rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
