@@ -23,13 +23,14 @@ SITE_RULES = [
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 ]
-#: For URLs that no site rule fits: pages that hold no text of their own, and adult or gambling sites.
+#: For URLs that no site rule fits: pages that hold no text of their own, and adult or gambling sites,
+#: in capitals or not.
 PATTERN_RULES = [
-    (r"/(?:login|signin|signup|register)(?:[/.?#]|$)", token) for token in ("login", "signin", "signup", "register")
+    (r"(?i)/(?:login|signin|signup|register)(?:[/.?#]|$)", token) for token in ("login", "signin", "signup", "register")
 ] + [
-    (r"/(?:cart|checkout|basket)(?:[/.?#]|$)", token) for token in ("cart", "checkout", "basket")
+    (r"(?i)/(?:cart|checkout|basket)(?:[/.?#]|$)", token) for token in ("cart", "checkout", "basket")
 ] + [
-    (r"(?:^|[^a-z0-9])(?:porn|xxx|casino|viagra)(?:[^a-z0-9]|$)", token) for token in ("porn", "xxx", "casino", "viagra")
+    (r"(?i)(?:^|[^a-z0-9])(?:porn|xxx|casino|viagra)(?:[^a-z0-9]|$)", token) for token in ("porn", "xxx", "casino", "viagra")
 ]
 RESULTS = ["host", "path", "rule", "verdict"]
 
@@ -77,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", othe
     urls = urls.select("url", F.concat(host_of(F.col("url")), rest).alias("site"))
     tokens = urls.select("url", "site", F.explode(F.array_distinct(F.split(F.lower("site"), TOKEN))).alias("token")).where("token != ''")
 
-    every = rules.withColumn("id", F.xxhash64("pattern", "rank", "verdict", "rule")).dropDuplicates(["id"])
+    every = rules.withColumn("id", F.xxhash64("pattern", "rank", "verdict", "rule", "tokens")).dropDuplicates(["id"])
     literal = every.select("id", F.explode("tokens").alias("token"))
     counts = tokens.join(literal.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))
     rarest = literal.join(counts, "token", "left").groupBy("id").agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("rarest"))

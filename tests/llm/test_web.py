@@ -36,6 +36,10 @@ def test_longest_site_rule_wins(spark):
         "http://b.com/de/": ("b.com", "/de/", "com/de/", "block"),
         "http://b.com/de": ("b.com", "/de", None, "allow"),
         "http://b.net/login": ("b.net", "/login", None, "block"),
+        "http://b.net/Login": ("b.net", "/Login", None, "block"),
+        "http://b.net/a/CART?x": ("b.net", "/a/CART", None, "block"),
+        "http://b.net/Casino": ("b.net", "/Casino", None, "block"),
+        "http://b.com/DE/": ("b.com", "/DE/", None, "allow"),
         "http://x.org?a": ("x.org", "", None, "allow"),
         "x.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -47,6 +51,14 @@ def test_longest_site_rule_wins(spark):
     assert all((r["host"], r["path"], r["rule"], r["verdict"]) == expected[r["url"]] for r in got)
 
 
+def test_patterns_fit_with_each_of_their_tokens(spark):
+    tokens = [token for _, token in url_rules.PATTERN_RULES]
+    urls = [f"http://b.net/{t}" for token in tokens for t in (token, token.title(), token.upper())]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://b.net/Loginx"])), "page_id bigint, url string")
+    got = {r["url"]: r["verdict"] for r in url_rules.judge_urls(pages, url_rules.rule_table(spark)).collect()}
+    assert got == dict.fromkeys(urls, "block") | {"http://b.net/Loginx": "allow"}
+
+
 def test_every_record_can_be_read_by_itself(spark, scratch):
     big = "x" * 1500
     pages = [(1, "u", big), (2, "a\r\nb", None), (3, None, big), (4, "u", "é\r\n\r\n" * 400), (5, "u", big), (6, "u", "small"), (7, "u", "small")]
