@@ -1,6 +1,6 @@
 """JSON access as built-in column expressions over Spark's VARIANT type.
 
-Feed lines are parsed once with ``parse_json``; every field is then a
+Feed lines are parsed once by ``parse_lines``; every field is then a
 ``variant_get`` on the parsed value, so the work stays inside whole-stage
 codegen with no Python per row.  The helpers keep the feed's strict typing:
 a text field is only a JSON string, never a number rendered as text.
@@ -8,7 +8,7 @@ a text field is only a JSON string, never a number rendered as text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,27 +25,44 @@ def _path(path: str) -> str:
 _MARK = "end of the JSON text"
 
 
-def _alone(value: Column) -> Column:
-    """The value of a JSON text that holds exactly one; NULL otherwise."""
-    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]')))
+def once(value: Column) -> Column:
+    """``value``, computed once for each row, where it is written.
 
-    def first(v: Column) -> Column:
-        whole = (F.try_variant_get(v, "$[1]", "string") == _MARK) & F.try_variant_get(v, "$[2]", "variant").isNull()
-        return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+    The optimizer copies a derived column into every filter above it, which
+    then parses each line again and may do so before an earlier filter has
+    dropped the lines that can't be parsed.  It leaves a column alone that
+    depends on the partition, as this one does in form only.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
+def _paired(value: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]')))
 
-    # The lambda names the parsed text, so it is parsed once.
-    return F.transform(F.array(pair), first)[0]
 
+def _alone(pair: Column) -> Column:
+    """True if the text held exactly one JSON value, else NULL."""
+    ends = (F.try_variant_get(pair, "$[1]", "string") == _MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(ends, F.lit(True))
 
-def parse(value: Column) -> Column:
-    """Parse JSON text; malformed text, or text after the value, fails the job."""
-    message = F.format_string("not valid JSON: %s", F.substring(value, 1, 200))
-    return F.when(value.isNotNull(), F.coalesce(_alone(value), F.raise_error(message)))
 
+def parse_lines(lines: DataFrame, key: str | None = None, *, strict: bool = False) -> DataFrame:
+    """``lines`` with ``parsed``, true where ``value`` is exactly one JSON value and NULL elsewhere, and ``record``.
 
-def try_parse(value: Column) -> Column:
-    """Parse JSON text; malformed text, or text after the value, gives NULL."""
-    return _alone(value)
+    ``record`` is the value under the top-level ``key`` (the record
+    envelope), or the whole value without ``key``; NULL where there is none.
+    With ``strict``, text that is not JSON, or goes on after the value, fails
+    the job.  Apply it after the filter on the raw text.
+    """
+    pair = F.col("_pair")
+    alone = _alone(pair)
+    if strict:
+        message = F.format_string("not valid JSON: %s", F.substring("value", 1, 200))
+        alone = F.when(F.col("value").isNotNull(), F.coalesce(alone, F.raise_error(message)))
+    path = f"$[0]['{key}']" if key else "$[0]"
+    marked = lines.withColumn("_pair", once(_paired(F.col("value")))).withColumn("parsed", once(alone))
+    record = F.when(F.col("parsed"), F.try_variant_get(pair, path, "variant"))
+    return marked.withColumn("record", once(record)).drop("_pair")
 
 
 def at(v: Column, path: str) -> Column:
@@ -68,35 +85,25 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
-def unwrap(v: Column, key: str) -> Column:
-    """The value under a top-level key of a JSON object (the record envelope).
-
-    NULL when the parsed value is not an object or has no such key.
-    """
-    return F.when(is_object(v), at(v, key))
+def text(field: Column) -> Column:
+    """The text of a variant that is a JSON string; anything else gives NULL."""
+    return F.when(~is_object(field) & (json_type(field) == F.lit("STRING")), field.cast("string"))
 
 
 def optional_string(v: Column, path: str) -> Column:
     """The JSON string at ``path``; missing, null or non-string gives NULL."""
-    field = at(v, path)
-    return F.when(~is_object(field) & (json_type(field) == F.lit("STRING")), field.cast("string"))
-
-
-def required_string(v: Column, path: str, message: Column) -> Column:
-    """As :func:`optional_string`, but anything but a string raises ``message``."""
-    return F.coalesce(optional_string(v, path), F.raise_error(message))
+    return text(at(v, path))
 
 
-def object_array(v: Column, path: str) -> Column:
-    """The array of objects at ``path`` as ``array<variant>``.
+def object_array(v: Column, path: str, *keys: str) -> Column:
+    """The array of objects at ``path``, each as a struct of the variants under ``keys``.
 
     Missing, null, not an array, or holding any non-object element gives an
-    empty array.  Every element is checked, since an array's own schema hides
-    a null element.
+    empty array.
     """
-    arr = F.try_variant_get(v, _path(path), "array<variant>")
-    all_objects = F.forall(arr, lambda e: is_object(e))
-    return F.when(all_objects, arr).otherwise(F.array().cast("array<variant>"))
+    kind = f"array<struct<{','.join(f'`{k}`:variant' for k in keys)}>>"
+    found = F.try_variant_get(v, _path(path), kind)
+    return F.when(F.forall(found, lambda e: e.isNotNull()), found).otherwise(F.array().cast(kind))
 
 
 def integer(v: Column, path: str) -> Column:

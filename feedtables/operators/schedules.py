@@ -63,14 +63,8 @@ def parse_records(lines: DataFrame, *, marker: str = SCHEDULE, strict: bool = Tr
     ``record`` is the value under the top-level ``marker`` key (NULL when
     absent).  With ``strict``, a kept line that is not JSON fails the job.
     """
-    # The guard repeats the filter inside the parse: the optimizer may hoist
-    # the parse into an inferred predicate evaluated before the filter, and a
-    # line without the marker must never be parsed strictly.
-    value = F.when(F.col("value").contains(marker), F.col("value"))
-    parsed = json.parse(value) if strict else json.try_parse(value)
-    return keep_record_type(lines, marker).select(
-        "line_id", "file_id", "line_no", json.unwrap(parsed, marker).alias("record")
-    )
+    kept = json.parse_lines(keep_record_type(lines, marker), marker, strict=strict)
+    return kept.select("line_id", "file_id", "line_no", "record")
 
 
 def parent_fields(record: Column) -> list[Column]:
@@ -85,23 +79,31 @@ def parent_fields(record: Column) -> list[Column]:
     return texts + [start.alias("schedule_start_date"), end.alias("schedule_end_date")]
 
 
-def calling_points(record: Column, strict: bool = True) -> Column:
-    """array<struct<tiploc, departure, arrival>> of the record's calling points.
+def points_as_children(points: Column | str = "points", message: Column | None = None) -> Column:
+    """array<struct<tiploc, departure, arrival>> of calling points given as variants.
 
-    Empty unless schedule_location is an array of objects only.  With
-    ``strict``, a calling point whose tiploc_code is not a JSON string
-    raises; otherwise its tiploc is NULL.
+    A calling point whose tiploc_code is not a JSON string raises ``message``;
+    without one its tiploc is NULL.
     """
-    message = fault("tiploc_code")
-    return F.transform(
-        json.object_array(record, LOCATIONS_PATH),
-        lambda e: F.struct(
-            (json.required_string(e, "tiploc_code", message) if strict
-             else json.optional_string(e, "tiploc_code")).alias("tiploc"),
-            json.optional_string(e, "departure").alias("departure"),
-            json.optional_string(e, "arrival").alias("arrival"),
-        ),
-    )
+
+    def child(e: Column) -> Column:
+        tiploc = json.text(e["tiploc_code"])
+        if message is not None:
+            tiploc = F.coalesce(tiploc, F.raise_error(message))
+        return F.struct(
+            tiploc.alias("tiploc"), json.text(e["departure"]).alias("departure"), json.text(e["arrival"]).alias("arrival")
+        )
+
+    return F.transform(points, child)
+
+
+def calling_points(record: Column) -> Column:
+    """The record's calling points as child rows; a bad tiploc_code raises.
+
+    Empty unless schedule_location is an array of objects only.
+    """
+    points = json.object_array(record, LOCATIONS_PATH, "tiploc_code", "departure", "arrival")
+    return points_as_children(points, fault("tiploc_code"))
 
 
 def _numbered(extracted: DataFrame, files: DataFrame | None, file_order: tuple[str, ...]) -> DataFrame:

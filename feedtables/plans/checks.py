@@ -6,13 +6,16 @@ partial-aggregated before their shuffle, and no group is collected whole.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedtables.feed import HEADER, SCHEDULE, FeedTables
 from feedtables.functions import dates, json
 from feedtables.operators import schedules
-from feedtables.operators.kinds import line_kind
+from feedtables.operators.kinds import with_kinds
 
 # Target widths of the text columns: char(n) for the parent fields and the
 # calling-point times, varchar(40) for the location code.
@@ -29,7 +32,7 @@ def record_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per file and kind (record type, blank, malformed, not_object)."""
     lines = FeedTables(spark, folder).all_lines
     return (
-        lines.groupBy("file_id", line_kind(F.col("value")).alias("kind"))
+        with_kinds(lines).groupBy("file_id", "kind")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
 
@@ -45,13 +48,15 @@ def repeated_schedule_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _schedule_records_lenient(lines: DataFrame) -> DataFrame:
-    """Kept lines with ``parsed`` (NULL when not JSON) and ``record``."""
-    parsed = json.try_parse(F.col("value"))
-    return schedules.keep_record_type(lines).select(
-        "line_id", "file_id", "line_no", parsed.alias("parsed"),
-        json.unwrap(parsed, SCHEDULE).alias("record"),
-    )
+def lenient_schedules(lines: DataFrame, *keys: str) -> DataFrame:
+    """Kept lines with ``parsed`` (NULL when not JSON), ``record``, the schedule, and ``points``.
+
+    ``points`` are its calling points, with the fields that have a width and those under ``keys``.
+    """
+    fields = dict.fromkeys([*POINT_WIDTHS, *keys])
+    points = json.object_array(F.col("record"), schedules.LOCATIONS_PATH, *fields)
+    kept = json.parse_lines(schedules.keep_record_type(lines), SCHEDULE)
+    return kept.withColumn("points", json.once(points))
 
 
 def lenient_date_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +89,7 @@ def _too_long(value: Column, width: int) -> Column:
 
 def width_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every extracted text value longer than its target column's width."""
-    recs = _schedule_records_lenient(FeedTables(spark, folder).all_lines).where(
+    recs = lenient_schedules(FeedTables(spark, folder).all_lines).where(
         F.col("record").isNotNull()
     )
     r = F.col("record")
@@ -97,15 +102,14 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
         )
         for path, width in RECORD_WIDTHS.items()
     ]
-    points = json.object_array(r, schedules.LOCATIONS_PATH)
     point_values = F.flatten(
         F.transform(
-            points,
+            "points",
             lambda e, i: F.array(*[
                 F.struct(
                     F.lit(key).alias("field"),
                     i.alias("position"),
-                    json.optional_string(e, key).alias("text"),
+                    json.text(e[key]).alias("text"),
                     F.lit(width).alias("width"),
                 )
                 for key, width in POINT_WIDTHS.items()
@@ -121,25 +125,23 @@ def width_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fault_reason(parsed: Column, record: Column, end_optional: Column | None = None) -> Column:
-    """The first reason the parent/child import would reject a schedule line, or NULL.
+def fault_reason(end_optional: Column | None = None) -> Column:
+    """The first reason the parent/child import would reject a row of :func:`lenient_schedules`, or NULL.
 
     Where ``end_optional`` is true (a Delete in an update), a missing or bad
     end date is no fault.
     """
+    parsed, record = F.col("parsed"), F.col("record")
     end_ok = end_optional if end_optional is not None else F.lit(False)
     start = dates.lenient_date(json.optional_string(record, "schedule_start_date"))
     end = dates.lenient_date(json.optional_string(record, "schedule_end_date"))
-    points = json.object_array(record, schedules.LOCATIONS_PATH)
-    bad_tiploc = F.exists(points, lambda e: json.optional_string(e, "tiploc_code").isNull())
+    bad_tiploc = F.exists("points", lambda e: json.text(e["tiploc_code"]).isNull())
     wide_record = F.lit(False)
     for path, width in RECORD_WIDTHS.items():
         wide_record = wide_record | F.coalesce(_too_long(json.optional_string(record, path), width), F.lit(False))
     wide_point = F.exists(
-        points,
-        lambda e: F.coalesce(_too_long(json.optional_string(e, "tiploc_code"), 40), F.lit(False))
-        | F.coalesce(_too_long(json.optional_string(e, "departure"), 6), F.lit(False))
-        | F.coalesce(_too_long(json.optional_string(e, "arrival"), 6), F.lit(False)),
+        "points",
+        lambda e: reduce(or_, [F.coalesce(_too_long(json.text(e[key]), width), F.lit(False)) for key, width in POINT_WIDTHS.items()]),
     )
     return (
         F.when(parsed.isNull(), F.lit("malformed_json"))
@@ -153,12 +155,7 @@ def fault_reason(parsed: Column, record: Column, end_optional: Column | None = N
 
 def flag_schedule_lines(lines: DataFrame) -> DataFrame:
     """Kept schedule lines (line_id, file_id, line_no, value) with ``reason``, NULL when accepted."""
-    parsed = json.try_parse(F.col("value"))
-    base = schedules.keep_record_type(lines).select("line_id", "file_id", "line_no", "value", parsed.alias("parsed"))
-    return base.select(
-        "line_id", "file_id", "line_no", "value",
-        fault_reason(F.col("parsed"), json.unwrap(F.col("parsed"), SCHEDULE)).alias("reason"),
-    )
+    return lenient_schedules(lines).select("line_id", "file_id", "line_no", "value", fault_reason().alias("reason"))
 
 
 def flagged_schedules(lines: DataFrame) -> DataFrame:
@@ -167,27 +164,24 @@ def flagged_schedules(lines: DataFrame) -> DataFrame:
     Fields are read leniently (nothing raises); they are exact for the
     lines whose reason is NULL, which are the only ones an import loads.
     """
-    parsed = json.try_parse(F.col("value"))
-    base = schedules.keep_record_type(lines).select("line_id", "file_id", "line_no", parsed.alias("parsed"))
-    recs = base.select("line_id", "file_id", "line_no", "parsed",
-                       json.unwrap(F.col("parsed"), SCHEDULE).alias("record"))
+    recs = lenient_schedules(lines)
     r = F.col("record")
     texts = [json.optional_string(r, p).alias(n) for n, p in schedules.PARENT_TEXT_PATHS.items()]
     return recs.select(
         "line_id", "file_id", "line_no",
-        fault_reason(F.col("parsed"), r).alias("reason"),
+        fault_reason().alias("reason"),
         *texts,
         dates.lenient_date(json.optional_string(r, "schedule_start_date")).alias("schedule_start_date"),
         dates.lenient_date(json.optional_string(r, "schedule_end_date")).alias("schedule_end_date"),
-        schedules.calling_points(r, strict=False).alias("children"),
+        schedules.points_as_children().alias("children"),
     )
 
 
 def quarantine_schedule_records(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule lines of both extracts that the import would reject, with one reason."""
-    recs = _schedule_records_lenient(FeedTables(spark, folder).all_lines)
+    recs = lenient_schedules(FeedTables(spark, folder).all_lines)
     flagged = recs.select(
-        "line_id", "file_id", "line_no", fault_reason(F.col("parsed"), F.col("record")).alias("reason")
+        "line_id", "file_id", "line_no", fault_reason().alias("reason")
     )
     return schedules.rows_where_present(flagged, "reason")
 
@@ -223,22 +217,22 @@ def feed_file_integrity(spark: SparkSession, folder: str) -> DataFrame:
     lines = t.feed_lines.withColumn("_table", F.lit("full")).unionByName(
         t.update_lines.withColumn("_table", F.lit("update"))
     )
-    header = json.at(json.try_parse(F.col("value")), HEADER)
-    is_header = F.coalesce(json.is_object(header), F.lit(False))
-    per_file = lines.groupBy("file_id").agg(
+    first = F.when(F.col("line_no") == 0, F.col("value"))
+    headed = json.parse_lines(lines.withColumn("text", F.col("value")).withColumn("value", first), HEADER)
+    per_file = headed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("line_no").alias("lo"),
         F.max("line_no").alias("hi"),
         F.collect_set("_table").alias("tables"),
-        F.max(F.when(F.col("line_no") == 0, is_header)).alias("has_header"),
-        F.max_by("value", "line_no").alias("last_value"),
+        F.max(F.when(F.col("line_no") == 0, json.is_object(F.col("record")))).alias("has_header"),
+        F.max_by("text", "line_no").alias("value"),
     )
     # Positions are told apart by themselves; beside the last line they would drag every text along.
     positions = lines.select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count("line_no").alias("n_distinct"))
     per_file = per_file.join(positions, "file_id", "left")
     files = t.files.select("file_id", "feed_kind")
-    joined = per_file.join(files, "file_id", "full_outer")
-    last = json.try_parse(F.col("last_value"))
+    joined = json.parse_lines(per_file.join(files, "file_id", "full_outer"))
+    last = F.col("record")
     eof = F.coalesce(json.is_object(last) & json.is_true(last, "EOF"), F.lit(False))
     # Other kinds have no line table of their own.
     wrong_table = F.col("feed_kind").isin("full", "update") & F.exists("tables", lambda x: x != F.col("feed_kind"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtables.feed import SCHEDULE, FeedTables
+from feedtables.feed import FeedTables
 from feedtables.functions import json
 from feedtables.operators import schedules
 from feedtables.plans.records import explode_segments, schedules_nested
@@ -29,11 +29,7 @@ def calls_per_tiploc(spark: SparkSession, folder: str) -> DataFrame:
 
 def _valid_schedules(lines: DataFrame) -> DataFrame:
     """Kept lines that are JSON objects with a top-level schedule object."""
-    parsed = json.try_parse(F.col("value"))
-    rec = json.unwrap(parsed, SCHEDULE)
-    return schedules.keep_record_type(lines).select("line_id", "file_id", rec.alias("record")).where(
-        json.is_object(F.col("record"))
-    )
+    return schedules.parse_records(lines, strict=False).where(json.is_object(F.col("record")))
 
 
 def schedules_per_uid(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,10 +49,10 @@ def extract_optional_strings(spark: SparkSession, folder: str) -> DataFrame:
 def extract_required_strings(spark: SparkSession, folder: str) -> DataFrame:
     """line_id, position and tiploc_code of every calling point; a non-string fails."""
     message = F.concat(F.lit("bad tiploc_code in schedule at line_id "), F.col("line_id").cast("string"))
-    points = json.object_array(F.col("record"), schedules.LOCATIONS_PATH)
+    points = json.object_array(F.col("record"), schedules.LOCATIONS_PATH, "tiploc_code")
     return _kept_parsed(spark, folder).select(
         "line_id",
-        F.posexplode(F.transform(points, lambda e: json.required_string(e, "tiploc_code", message))),
+        F.posexplode(F.transform(points, lambda e: F.coalesce(json.text(e["tiploc_code"]), F.raise_error(message)))),
     ).select("line_id", F.col("pos").cast("int").alias("position"), F.col("col").alias("tiploc_code"))
 
 
@@ -60,7 +60,7 @@ def extract_object_array(spark: SparkSession, folder: str) -> DataFrame:
     """line_id and how many objects schedule_location holds (0 unless all are objects)."""
     return _kept_parsed(spark, folder).select(
         "line_id",
-        F.size(json.object_array(F.col("record"), schedules.LOCATIONS_PATH)).cast("int").alias("n_objects"),
+        F.size(json.object_array(F.col("record"), schedules.LOCATIONS_PATH, "tiploc_code")).cast("int").alias("n_objects"),
     )
 
 

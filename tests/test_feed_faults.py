@@ -29,8 +29,8 @@ def uids(store):
 def test_only_one_whole_json_value_is_valid(spark):
     good = ['{"a":1}', ' {"a":1} \r', "12", "null", "[1,2]", '"x"']
     bad = ['{"a":1} junk', "12 junk", "1,2", '{"a":1}{"a":2}', "", "  ", '{"a":', '{"a":1}]', None]
-    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
-    got = {r["i"]: r["ok"] for r in rows.select("i", J.try_parse(F.col("v")).isNotNull().alias("ok")).collect()}
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, value string")
+    got = {r["i"]: r["parsed"] or False for r in J.parse_lines(rows).collect()}
     assert got == {i: i < len(good) for i in range(len(good + bad))}
     with pytest.raises(Exception, match="not valid JSON"):
         rows.where("i = 6").select(J.parse(F.col("v"))).collect()
@@ -96,3 +96,12 @@ def test_merge_keeps_children_without_a_stored_parent(spark):
     services, segments = updates.merge_updates(service, segment, gone, 1)
     assert services.count() == 0
     assert sorted(r["tiploc"] for r in segments.collect()) == ["Y", "Z"]
+
+
+def test_text_keeps_its_own_trailing_blanks(spark, scratch):
+    store = TableStore(spark, scratch)
+    uids = ["A1", "A2  ", "A3        ", " A4", "  ", ""]
+    imports.load_nested(store, records(spark, *uids))
+    assert [r["uid"] for r in imports.read_parents(store).orderBy("id").collect()] == uids
+    stored = store.read(imports.SERVICE).orderBy("id").collect()
+    assert [r["uid"] for r in stored] == ["A1    ", "A2    ", "A3    ", " A4   ", "      ", "      "]

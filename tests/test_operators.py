@@ -12,7 +12,7 @@ from feedtables.functions import dates, json
 from feedtables.functions.text import fit_char, numbered_line
 from feedtables.operators import schedules, tables
 from feedtables.operators.graph import connected_components
-from feedtables.operators.kinds import line_kind
+from feedtables.operators.kinds import with_kinds
 from feedtables.operators.ordinals import assign_ordinals
 
 
@@ -85,7 +85,7 @@ def test_line_kinds(spark):
     # Made-up lines covering every kind.
     lines = ['{"TiplocV1":{}}', "  ", "", "{cut", "[1]", "{}", ' {"EOF":true}', "junk é"]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    got = [r[0] for r in df.select(line_kind(F.col("value"))).collect()]
+    got = [r[0] for r in with_kinds(df).select("kind").collect()]
     assert got == ["TiplocV1", "blank", "blank", "malformed", "not_object", "", "EOF", "malformed"]
 
 
@@ -94,14 +94,14 @@ def test_optional_strings_take_only_json_strings(spark):
     rows = ['{"a":"x"}', '{"a":7}', '{"a":null}', '{"a":{"b":"c"}}', '{"a":"first","a":"last"}', "{}"]
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.createDataFrame([(v,) for v in rows], "value string")
-    got = [r[0] for r in df.select(json.optional_string(json.parse(F.col("value")), "a")).collect()]
+    got = [r[0] for r in json.parse_lines(df).select(json.optional_string(F.col("record"), "a")).collect()]
     assert got == ["x", None, None, None, "last", None]
 
 
 def test_object_arrays_need_objects_only(spark):
     rows = ['{"l":[{"t":"A"},{"t":"B"}]}', '{"l":[{"t":"A"},3]}', '{"l":null}', '{"l":"x"}', "{}", '{"l":[{"t":"A"},null]}']
     df = spark.createDataFrame([(v,) for v in rows], "value string")
-    got = [r[0] for r in df.select(F.size(json.object_array(json.parse(F.col("value")), "l"))).collect()]
+    got = [r[0] for r in json.parse_lines(df).select(F.size(json.object_array(F.col("record"), "l", "t"))).collect()]
     assert got == [2, 0, 0, 0, 0, 0]
 
 

@@ -74,3 +74,21 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, query):
     folder, con = odd
     df = job(spark, folder)
     assert_same_bag(rows_of_spark(df), rows_of_duck(con, query, df.columns))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        records.project_service, records.explode_segments, records.split_parent_child, records.extract_required_strings,
+        records.parse_dates, profiles.calls_per_tiploc, profiles.approx_top_tiplocs, profiles.approx_calls_quantiles,
+    ],
+)
+def test_callers_may_filter_count_and_pick_columns(spark, small_dir, job):
+    """The optimizer moves a caller's filters towards the scan, where lines without a schedule still are."""
+    df = job(spark, small_dir)
+    rows = df.collect()
+    assert df.count() == len(rows)
+    for column in df.columns:
+        present = sum(r[column] is not None for r in rows)
+        assert df.where(f"`{column}` is not null").count() == present
+        assert df.select(column).where(f"`{column}` is not null").count() == present

@@ -63,7 +63,7 @@ def test_stopped_import_restarts_to_one_clean_load(spark, small_dir, scratch):
 def test_import_refuses_ids_already_loaded(spark, small_dir, scratch):
     target = os.path.join(scratch, "t")
     store = TableStore(spark, target)
-    taken = spark.createDataFrame([(3, None, None, None, None, None, None)], imports.SERVICE_TARGET_SCHEMA)
+    taken = spark.createDataFrame([(3, *[None] * 7)], imports.SERVICE_TARGET_SCHEMA)
     folder, _ = store.stage(imports.SERVICE, taken)
     store.commit(store.snapshot(), append={imports.SERVICE: (folder, taken.schema)})
     with pytest.raises(ValueError, match="reject"):
