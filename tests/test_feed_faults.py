@@ -33,7 +33,7 @@ def test_only_one_whole_json_value_is_valid(spark):
     got = {r["i"]: r["parsed"] or False for r in J.parse_lines(rows).collect()}
     assert got == {i: i < len(good) for i in range(len(good + bad))}
     with pytest.raises(Exception, match="not valid JSON"):
-        rows.where("i = 6").select(J.parse(F.col("v"))).collect()
+        J.parse_lines(rows.where("i = 6"), strict=True).collect()
 
 
 def test_second_feed_is_refused_whole(spark, scratch):
