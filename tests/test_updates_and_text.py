@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import random
+import re
 
 
 from feedtables.plans import updates
@@ -126,3 +128,22 @@ def test_services_on_a_day_follow_stp_precedence(spark, scratch):
     assert got == {("A00001", "O")}
     got = {(r["uid"], r["stp"]) for r in services_on(FeedTables(spark, folder), D(2026, 3, 7)).collect()}
     assert got == {("A00001", "O"), ("B00002", "P"), ("C00003", "P")}
+
+
+def test_lines_of_files_in_several_blocks(spark, scratch):
+    """Made-up bytes with every terminator, cut at every place by small blocks."""
+    rng = random.Random(5)
+    texts = {}
+    for i in range(12):
+        parts = rng.choices([b"\n", b"\r", b"\r\n", b"a", "\u00e9".encode(), b" ", b"long" * 9, b"\xff"], k=rng.randint(0, 60))
+        texts[f"made up {i}%.txt"] = b"".join(parts)
+    texts["mark.txt"] = b"\xef\xbb\xbfx\r"
+    for name, data in texts.items():
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(data)
+    want = []
+    for name, data in texts.items():
+        lines = re.split("\r\n|\r|\n", data.decode("utf-8", "replace"))
+        want += [(name, i, line) for i, line in enumerate(lines[:-1] if lines[-1] == "" else lines)]
+    for block in (1, 2, 7, 1 << 20):
+        assert sorted(map(tuple, scan_text_lines(spark, scratch, block).collect())) == sorted(want)
