@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import random
 import re
 from collections import defaultdict
 from statistics import median
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtables.feed import FeedTables
-from feedtables.plans import timetable, trips
+from feedtables.plans import differences, journeys, platforms, timetable, trips
 
 DAY = datetime.timedelta(days=1)
 
@@ -37,6 +38,10 @@ def points(record):
 
 @pytest.fixture(scope="module")
 def plain_trips(schedules):
+    return trips_of(schedules)
+
+
+def trips_of(schedules):
     """Per trip, its days and the (tiploc, arrival, pass, departure) of its calling points."""
     last = {key(row): (row, record) for row, record in schedules}
     per_day = defaultdict(list)
@@ -128,3 +133,110 @@ def test_times_of_day(spark):
     texts = {"0000": 0, "2359H": 86370, "2400": None, "0960": None, "901": None, "0901h": None, "0901\n": None, "": None, None: None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", trips.time_of_day(F.col("t")).alias("s"))
     assert {r["t"]: r["s"] for r in rows.collect()} == texts
+
+
+def stops_of(plain_trips, day):
+    """Per uid that runs on ``day``, its stops: tiploc, arrival and departure."""
+    return {
+        k[0]: [(tiploc, a, d) for tiploc, a, _, d, _ in timed if a is not None or d is not None]
+        for k, (days, timed) in plain_trips.items() if day in days
+    }
+
+
+def test_earliest_arrivals(spark, sf_dir, plain_trips):
+    trains = stops_of(plain_trips, trips.DAY)
+    known, changed = {"VGSAAA0": 28800}, True
+    while changed:
+        changed = False
+        for stops in trains.values():
+            aboard = False
+            for tiploc, arrival, departure in stops:
+                if aboard and arrival is not None and arrival < known.get(tiploc, 10**9):
+                    known[tiploc], changed = arrival, True
+                aboard = aboard or departure is not None and departure >= known.get(tiploc, 10**9)
+    got = {r["tiploc"]: r["arrival_s"] for r in journeys.earliest_arrivals(spark, sf_dir).collect()}
+    assert got == known and len(got) > 10
+
+
+def test_changes_of_train_and_midnight(spark):
+    """Made-up trains: the third is caught only by changing twice, after midnight."""
+    stops = [
+        ("A", 0, "x", None, 100), ("A", 1, "y", 200, 210), ("B", 0, "y", None, 200), ("B", 1, "z", 86500, None),
+        ("C", 0, "z", None, 86500), ("C", 1, "w", 86600, None), ("D", 0, "z", None, 86499), ("D", 1, "v", 86550, None),
+    ]
+    stops = spark.createDataFrame(stops, "uid string, stop_no int, tiploc string, arrival_s bigint, departure_s bigint")
+    assert dict(map(tuple, journeys.reach(stops, "x", 100).collect())) == {"x": 100, "y": 200, "z": 86500, "w": 86600}
+    assert dict(map(tuple, journeys.reach(stops, "x", 101).collect())) == {"x": 101}
+
+
+def plain_diagrams(trains):
+    """Units by playing through every departure in order; ``trains`` maps a uid to its two places and times."""
+    waiting, unit, leg = defaultdict(list), {}, {}
+    for uid in sorted(trains, key=lambda u: (trains[u][1], u)):
+        start, departs, _, _ = trains[uid]
+        ready = sorted(w for w in waiting[start] if w[0] < departs)
+        if ready:
+            waiting[start].remove(ready[0])
+        before = ready[0][1] if ready else None
+        unit[uid], leg[uid] = (unit[before], leg[before] + 1) if before else (uid, 1)
+        waiting[trains[uid][2]].append((trains[uid][3], uid))
+    return {(uid, unit[uid], leg[uid], *trains[uid]) for uid in trains}
+
+
+def test_unit_diagrams(spark, sf_dir, plain_trips):
+    trains = {}
+    for uid, stops in stops_of(plain_trips, trips.DAY).items():
+        out = [i for i, s in enumerate(stops) if s[2] is not None]
+        back = [i for i, s in enumerate(stops) if s[1] is not None]
+        if out and back and out[0] < back[-1]:
+            trains[uid] = (stops[out[0]][0], stops[out[0]][2], stops[back[-1]][0], stops[back[-1]][1])
+    assert {tuple(r) for r in journeys.train_unit_diagrams(spark, sf_dir).collect()} == plain_diagrams(trains)
+
+
+def test_unit_diagrams_of_busy_places(spark):
+    """Made-up trains between three places, so that chains are long and many times are equal."""
+    rng = random.Random(9)
+    trains = {}
+    for i in range(300):
+        departs = rng.randrange(500)
+        trains[f"T{i:03}"] = (rng.choice("xyz"), departs, rng.choice("xyz"), departs + rng.randint(1, 30))
+    rows = [(uid, *train) for uid, train in trains.items()]
+    frame = spark.createDataFrame(rows, "uid string, from_tiploc string, departs_s bigint, to_tiploc string, arrives_s bigint")
+    assert {tuple(r) for r in journeys.diagrams(frame).collect()} == plain_diagrams(trains)
+
+
+def test_platform_conflicts(spark, sf_dir, plain_trips):
+    stays = defaultdict(list)
+    for k, (days, timed) in plain_trips.items():
+        for i, (tiploc, a, _, d, p) in enumerate(timed):
+            platform = p.get("platform")
+            if isinstance(platform, str) and platform.strip() and (a is not None or d is not None):
+                a, d = d if a is None else a, a if d is None else d
+                for day in days:
+                    midnight = datetime.datetime.combine(day, datetime.time())
+                    stays[tiploc, platform].append((midnight + datetime.timedelta(seconds=a), midnight + datetime.timedelta(seconds=d), k[0], day, i))
+    want = set()
+    for (tiploc, platform), found in stays.items():
+        found.sort()
+        count = [0] * len(found)
+        for i, (_, end, uid, day, _) in enumerate(found):
+            for j in range(i + 1, len(found)):
+                if found[j][0] > end:
+                    break
+                if found[j][2:4] != (uid, day):
+                    count[i] += 1
+                    count[j] += 1
+        want |= {(uid, day, no, tiploc, platform, a, d, n) for (a, d, uid, day, no), n in zip(found, count) if n}
+    got = platforms.platform_conflicts(spark, sf_dir).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
+
+
+def test_difference_of_extracts(spark, sf_dir, schedules, plain_trips):
+    def runs(found):
+        return {(k[0], day): [s[:2] + s[3:4] for s in timed if s[1] is not None or s[3] is not None] for k, (days, timed) in found.items() for day in days}
+
+    before, after = runs(trips_of([x for x in schedules if not x[0]["is_update"]])), runs(plain_trips)
+    want = {(*k, "added") for k in after.keys() - before.keys()} | {(*k, "removed") for k in before.keys() - after.keys()}
+    want |= {(*k, "changed") for k in before.keys() & after.keys() if before[k] != after[k]}
+    assert {tuple(r) for r in differences.extract_difference(spark, sf_dir).collect()} == want
+    assert {change for _, _, change in want} == {"added", "removed", "changed"}
