@@ -2,14 +2,15 @@
 
 Both models are bigram models over all documents: those chosen as target, and all others.  They are
 matched: they share one vocabulary and one unigram distribution to fall back on, and background
-counts are scaled to the size of the target.  A document's own words are taken out of the counts
-before it is scored, so no text is judged by a model that has seen it.
+counts are scaled to the size of the target.  A document's own words, and those of all its copies, are
+taken out of the counts before it is scored, so no text is judged by a model that has seen it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def score_documents(
     named as in ``documents``.  The lower ``loss_difference``, the more a text is like the target.
 
     Null and empty texts have 0 words and null losses.  Without any target both losses come from the
-    shared distribution.  Ids that repeat or are unknown do no harm; a null id is never a target.
+    shared distribution.  Ids that repeat or are unknown do no harm; a null id is never a target.  Texts of any
+    length are scored as a whole, and copies in the same set of documents have equal scores.
     """
 
     def ask(rows: pa.Table):
@@ -41,17 +43,24 @@ def score_documents(
         before = np.concatenate([[_START], word[:-1]])
         before[words.first[:-1][words.counts > 0]] = _START
         pair = mix(before * np.uint64(3) + word)
+        # A text is known by its words and their places, whatever is between them.
+        place = np.arange(len(word)) - words.first[owner]
+        text = np.zeros(len(rows), np.uint64)
+        np.add.at(text, owner, mix(word ^ mix(place.astype(np.uint64) + _START)))
         keys = np.maximum(np.concatenate([word, before, pair]) & coarse, ~coarse + np.uint64(1))
-        ids = rows["id"].to_numpy()
-        wanted = np.isin(ids, ids[rows["is_target"].to_numpy()])
+        keys = np.concatenate([keys, np.maximum(mix(text), np.uint64(1))])
+        wanted = pc.is_in(rows["id"], pc.filter(rows["id"], rows["is_target"])).to_numpy()
+        filled = words.counts > 0
         found, order, begins, index = distinct(keys)
         # In the background and the target: words and pairs, then words as contexts.  Key 0 has the totals.
         counts = np.zeros((len(found) + 1, 4), np.uint64)
         side = wanted[owner].astype(np.int64)
         n = len(word)
-        for column, part in ((0, index[:n]), (2, index[n : 2 * n]), (0, index[2 * n :])):
+        for column, part in ((0, index[:n]), (2, index[n : 2 * n]), (0, index[2 * n : 3 * n])):
             for chosen in (0, 1):
                 counts[1:, column + chosen] += np.bincount(part[side == chosen], minlength=len(found)).astype(np.uint64)
+        for chosen in (0, 1):  # texts are counted as words are
+            counts[1:, chosen] += np.bincount(index[3 * n :][filled & (wanted == chosen)], minlength=len(found)).astype(np.uint64)
         counts[0, :2] = n - side.sum(), side.sum()
         return np.concatenate([[np.uint64(0)], found]), counts, (words, owner, side, index)
 
@@ -59,20 +68,21 @@ def score_documents(
         words, owner, side, index = known
         n, totals = len(owner), totals.astype(np.float64)
         size = np.bincount(owner, minlength=len(rows))
+        copies = totals[index[3 * n :] + 1, :2]
 
         def others(part: np.ndarray, column: int) -> list[np.ndarray]:
-            """Background and target counts of each word's key, without those of its own document."""
+            """Background and target counts of each word's key, without those of its own document and its copies."""
             _, _, begins, same = distinct(mix(owner.astype(np.uint64)) ^ part.astype(np.uint64))
             own = np.bincount(same)[same]
-            return [totals[part + 1, column + chosen] - own * (side == chosen) for chosen in (0, 1)]
+            return [totals[part + 1, column + chosen] - own * copies[owner, chosen] for chosen in (0, 1)]
 
-        word, before, pair = others(index[:n], 0), others(index[n : 2 * n], 2), others(index[2 * n :], 0)
+        word, before, pair = others(index[:n], 0), others(index[n : 2 * n], 2), others(index[2 * n : 3 * n], 0)
         everything = totals[0, :2]
         shared = totals[index[:n] + 1, :2].sum(axis=1) / max(1.0, everything.sum())
         scale = min(1.0, everything[1] / max(1.0, everything[0])) or 1.0
         losses = []
         for chosen, factor in ((1, 1.0), (0, scale)):
-            left = everything[chosen] - size[owner] * (side == chosen)
+            left = everything[chosen] - (size * copies[:, chosen])[owner]
             single = (word[chosen] * factor + prior * shared) / (left * factor + prior)
             chance = (pair[chosen] * factor + prior * single) / (before[chosen] * factor + prior)
             losses.append(np.bincount(owner, -np.log(chance), len(rows)) / np.maximum(1, size))

@@ -2,11 +2,13 @@
 
 The vocabulary drops white space and never merges across it, nor from a letter to a full stop or
 comma.  So a text's ids are those of its words in turn, and the library encodes each different word
-once for a worker rather than once for each time that it occurs.
+once for a worker rather than once for each time that it occurs.  Letters A-Z count as lower case there,
+but for words that hold one of the vocabulary's special strings, which are told apart by case.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtables.llm.totals import distinct
-from feedtables.llm.words import find_words, sliced
+from feedtables.llm.words import Words, find_words, sliced
 
 VOCABULARY = 49_408
 #: Different words that a worker remembers before it starts afresh, and bytes of text at once.
@@ -33,16 +35,30 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = {t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()}
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint16)
 
+    def _hashes(self, words: Words) -> np.ndarray:
+        """A hash of each word that is equal only for words with equal ids."""
+        hashes, data = words.hashes(lower=True), words.data.tobytes()
+        lower = data.lower()
+        for string in self.special:
+            at = lower.find(string)
+            while at >= 0:
+                word = np.searchsorted(words.starts, at, "right") - 1
+                exact = hashlib.blake2b(data[words.starts[word] : words.ends[word]], digest_size=8).digest()
+                hashes[word] = int.from_bytes(exact)
+                at = lower.find(string, at + 1)
+        return hashes
+
     def encode(self, texts: pa.Array, end: int) -> list[bytes]:
         """The ids of each text, and ``end`` after them, as little-endian 16-bit numbers."""
         words = find_words(texts, punctuation=True)
-        keys, order, begins, index = distinct(words.hashes(lower=True))
+        keys, order, begins, index = distinct(self._hashes(words))
         if len(self.keys) > REMEMBERED:
             self._forget()
         at = np.searchsorted(self.keys, keys)

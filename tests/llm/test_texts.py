@@ -134,6 +134,57 @@ def test_scores_tell_domains_apart_without_their_own_counts(spark):
     assert max(v for k, v in held_out.items() if k % 2) < min(v for k, v in held_out.items() if not k % 2)
 
 
+def plain_losses(texts, targets, prior=2.0):
+    """Mean losses of each text under both models, with counts made anew without the text and its copies."""
+    split = [words((t or "").lower()) for t in texts]
+
+    def counts(chosen):
+        single, before, pair = Counter(), Counter(), Counter()
+        for i in chosen:
+            single.update(split[i])
+            before.update([None, *split[i]][:-1] if split[i] else [])
+            pair.update(zip([None, *split[i]], split[i]))
+        return single, before, pair
+
+    everything, sides = counts(range(len(texts)))[0], [[i for i in range(len(texts)) if (i in targets) == side] for side in (True, False)]
+    sizes = [sum(len(split[i]) for i in side) for side in sides]
+    for i, mine in enumerate(split):
+        losses = []
+        for side, factor in zip(sides, (1, min(1, sizes[0] / max(1, sizes[1])) or 1)):
+            single, before, pair = counts([j for j in side if split[j] != mine])
+            loss = 0
+            for a, b in zip([None, *mine], mine):
+                base = (single[b] * factor + prior * everything[b] / sum(everything.values())) / (sum(single.values()) * factor + prior)
+                loss -= np.log((pair[a, b] * factor + prior * base) / (before[a] * factor + prior))
+            losses.append(loss / len(mine) if mine else None)
+        yield losses
+
+
+def test_losses_equal_brute_force_whatever_copies_there_are(spark):
+    r = random.Random(2)
+    texts = [" ".join(r.choices("abcdeF", k=r.randint(1, 12))) for _ in range(40)] + [None, ""]
+    texts += texts[:9] + [texts[3].replace(" ", "\n")] * 3
+    ids = [2**53 + i for i in range(len(texts))]  # neighbours are equal as floating-point numbers
+    targets = set(range(0, 50, 3))
+    target = spark.createDataFrame([(ids[i],) for i in targets], "doc_id bigint")
+    got = {x["doc_id"]: x for x in score_documents(frame(spark, [*zip(ids, texts), (None, "")]), target).collect()}
+    for i, losses in enumerate(plain_losses(texts, targets)):
+        assert [got[ids[i]]["target_loss"], got[ids[i]]["background_loss"]] == (losses if losses[0] is None else pytest.approx(losses))
+
+
+def test_special_strings_are_told_apart_by_case():
+    from tokenizers import Tokenizer
+
+    path = token_files.tokenizer_file()
+    whole, known = Tokenizer.from_file(path), word_tokens.WordIds(path)
+    special = [t.content for t in whole.get_added_tokens_decoder().values()]
+    texts = [f(s) for s in special for f in (str.upper, str, str.title, lambda s: f"a{s}B {s.upper()}{s} x.{s}")] + ["A a"]
+    for order in (texts, texts[::-1]):
+        for text, ids in zip(order, known.encode(pa.array(order), 1)):
+            assert np.frombuffer(ids, "<u2").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+        known = word_tokens.WordIds(path)
+
+
 def test_byte_ids_equal_those_of_the_whole_text(spark):
     encoding = byte_bpe.load(byte_bpe.ranks_file())
     long_ = ["word's end.  " * 20_000, "ab  " + " " * 70_000 + "x y" * 30_000, "\n " * 70_000, "é1" * 80_000]
