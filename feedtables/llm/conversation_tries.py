@@ -99,8 +99,12 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tupl
         F.col("conv_id").alias("id"), F.col("turn").cast("bigint").alias("turn"), role.alias("role"),
         F.length(text).cast("bigint").alias("chars"), *[F.xxhash64(F.lit(seed), role, text).alias(x) for seed, x in enumerate("ab")],
     )
-    named = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id"))
-    everyone = named.where("conv_id is not null").distinct().withColumnRenamed("conv_id", "id")
+    # Texts are read once; from here on a turn has a few numbers.
+    rows = reliable_checkpoint(rows)
+    named = rows.select("id")
+    if conversations is not None:
+        named = named.union(conversations.where("conv_id is not null").select("conv_id"))
+    everyone = named.distinct()
     blocks = reliable_checkpoint(_blocks(_numbered(rows), everyone))
 
     # Equal blocks after the same prefix form a class; the digest at its end tells both.
