@@ -45,20 +45,45 @@ def _directory(sizes: DataFrame, low: int, high: int, limit: int) -> DataFrame:
     )
 
 
+def _hashed_rows(documents: DataFrame, text_column: str) -> DataFrame:
+    """``documents`` with their bytes of text and a hash of all columns that Spark can hash."""
+    rows = carry(documents, text=text_column)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema[REST].dataType.fields}
+    others = [F.col(f"{REST}.`{name}`") for name, kind in kinds.items() if "map<" not in kind and "variant" not in kind]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return rows.select("text", REST, F.xxhash64("text", *others).alias("hash"), size.alias("n_bytes"))
+
+
+def _tell_copies_apart(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``rows`` with a new hash for each one whose hash is ``crowded``, made with a number of its own.
+
+    The numbers depend on how Spark happened to read the rows, so the result is written before it is used.
+    """
+    marked = rows.join(crowded.select("hash", F.lit(True).alias("crowded")), "hash", "left").withColumn("number", F.monotonically_increasing_id())
+    apart = F.when(F.col("crowded"), F.xxhash64("hash", "number")).otherwise(F.col("hash"))
+    return reliable_checkpoint(marked.select("text", REST, apart.alias("hash"), "n_bytes"))
+
+
 def assign_shards(documents: DataFrame, text_column: str = "text", limit: int = LIMIT) -> DataFrame:
     """``documents`` with ``shard``, the first bits of the row's hash that its bucket covers, as text.
 
     Adds ``n_bytes`` of the row's text and ``shard_bytes``, which is at most ``limit`` unless the shard is a
-    single text that is longer, or rows equal in every column, which no hash tells apart.  If all
-    texts fit in one shard, its name is the empty text.
+    single text that is longer.  Equal rows share a shard if they fit, and else are spread over several.  If
+    all texts fit in one shard, its name is the empty text.
 
     Null and empty texts count 0 bytes.  An empty table gives an empty table.
     """
-    rows = carry(documents, text=text_column)
-    rows = rows.select(
-        "text", REST, F.xxhash64("text", REST).alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    )
-    sizes = reliable_checkpoint(rows.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes")))
+    rows = _hashed_rows(documents, text_column)
+
+    def count(rows: DataFrame) -> DataFrame:
+        texts = F.count_if(F.col("n_bytes") > 0).alias("n_texts")
+        return reliable_checkpoint(rows.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes"), texts))
+
+    sizes = count(rows)
+    crowded = sizes.where((F.col("n_texts") > 1) & (F.col("n_bytes") > limit))
+    if not crowded.isEmpty():
+        rows = _tell_copies_apart(rows, crowded)
+        sizes = count(rows)
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     low, high = 0, min(64, 3 + ceil(log2(max(1, total / limit))))
     out = rows.withColumn("bucket", F.lit(None).cast("struct<bits:int,prefix:bigint,held:bigint>"))

@@ -4,12 +4,15 @@ Writers that compress a whole file as one gzip stream leave archives in which no
 without inflating all before it.  The normaliser inflates each such stream once, writes every record
 as a gzip member of its own, and leaves an index of the members' offsets beside the archive.
 
+Archives of other writers can be normalised and indexed too, whatever their record ids and HTTP headers.
+
 Archives are written with Spark's text writer and read as binary files, so they can lie in any
 store that Spark reaches, and a lost task writes its file again.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -27,7 +30,8 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNK = 1 << 20
 #: Compression of the members; higher levels save little on pages of a few kilobytes.
 LEVEL = 4
-INDEX = "file string, offset bigint, length bigint, page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint"
+INDEX = "file string, offset bigint, length bigint, record_id string, page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to_id string, refers_to bigint"
+PAGE_ID = "<urn:page:"
 
 
 def write_whole_files(pages: DataFrame, path: str) -> None:
@@ -75,14 +79,15 @@ def _inflated(content) -> Iterator[tuple[bytes, int]]:
 
 
 def records(content) -> Iterator[tuple[dict[str, str], bytes, bytes, int]]:
-    """Each record of a compressed archive: its headers, its block, all its bytes, and the file's offset behind it if a member ends there."""
+    """Each record of a compressed archive: its headers (names in lower case), its block, all its bytes, and the file's offset behind it if a member ends there."""
     held, end = bytearray(), -1
     for piece, end in _inflated(content):
         held += piece
         while (head := held.find(b"\r\n\r\n")) >= 0:
-            lines = held[:head].decode().split("\r\n")
-            fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-            size = head + 4 + int(fields["Content-Length"])
+            lines = held[:head].decode(errors="replace").split("\r\n")
+            named = (line.partition(":") for line in lines[1:] if ":" in line)
+            fields = {name.strip().lower(): value.strip() for name, _, value in named}
+            size = head + 4 + int(fields["content-length"])
             if len(held) < size + 4:
                 break
             record = bytes(held[: size + 4])
@@ -93,12 +98,39 @@ def records(content) -> Iterator[tuple[dict[str, str], bytes, bytes, int]]:
 
 
 def _page(name: str | None) -> int | None:
-    number = name.removeprefix("<urn:page:").removesuffix(">") if name else ""
-    return int(number) if number else None
+    """The page that a record id names; ids of other writers name none."""
+    number = (name or "").removeprefix(PAGE_ID).removesuffix(">")
+    return int(number) if (name or "").startswith(PAGE_ID) and number else None
+
+
+def _hex_digest(digest: str | None) -> str | None:
+    """A SHA-1 digest header as bare hexadecimal text; many writers use base 32.  Other digests give None."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def describe(fields: dict[str, str], block: bytes) -> dict:
+    """What the index says of a record, apart from its place.
+
+    The payload of an HTTP response is what follows its header; of other records it is the whole block.  A revisit
+    has none, so its size and digest are those that its headers give, or null.
+    """
+    revisit = fields["warc-type"] == "revisit"
+    payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+    size = fields.get("x-payload-length")
+    return {
+        "record_id": fields.get("warc-record-id"), "page_id": _page(fields.get("warc-record-id")),
+        "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+        "payload_bytes": (int(size) if size else None) if revisit else len(payload),
+        "payload_digest": _hex_digest(fields.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest(),
+        "refers_to_id": fields.get("warc-refers-to"), "refers_to": _page(fields.get("warc-refers-to")),
+    }
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
 def normalise(spark: SparkSession, whole: str, path: str) -> None:
@@ -132,15 +164,7 @@ def index_members(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows, offset = [], 0
                 for fields, block, _, end in records(content.as_buffer()):
-                    revisit = fields["WARC-Type"] == "revisit"
-                    payload = block[len(HTTP_HEAD) :]
-                    rows.append({
-                        "file": file, "offset": offset, "length": end - offset,
-                        "page_id": _page(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-                        "payload_bytes": int(fields["X-Payload-Length"]) if revisit else len(payload),
-                        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest(),
-                        "refers_to": _page(fields.get("WARC-Refers-To")),
-                    })
+                    rows.append({"file": file, "offset": offset, "length": end - offset, **describe(fields, block)})
                     offset = end
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
