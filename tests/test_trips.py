@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtables.feed import FeedTables
-from feedtables.plans import differences, journeys, platforms, timetable, trips
+from feedtables.plans import differences, journeys, patterns, platforms, timetable, trips
 
 DAY = datetime.timedelta(days=1)
 
@@ -240,3 +240,42 @@ def test_difference_of_extracts(spark, sf_dir, schedules, plain_trips):
     want |= {(*k, "changed") for k in before.keys() & after.keys() if before[k] != after[k]}
     assert {tuple(r) for r in differences.extract_difference(spark, sf_dir).collect()} == want
     assert {change for _, _, change in want} == {"added", "removed", "changed"}
+
+
+def contains(places, pattern):
+    rest = iter(places)
+    return all(p in rest for p in pattern)
+
+
+def plain_patterns(visits, least):
+    """All patterns of at least ``least`` trips by trying every next place, then those that no longer one makes needless."""
+    found, open_ = {}, [((), visits)]
+    while open_:
+        pattern, rests = open_.pop()
+        for place in {p for rest in rests for p in rest}:
+            after = [rest[rest.index(place) + 1 :] for rest in rests if place in rest]
+            if len(after) >= least:
+                found[*pattern, place] = len(after)
+                open_.append(((*pattern, place), after))
+    same = defaultdict(list)
+    for pattern, n in found.items():
+        same[n].append(pattern)
+    return {(p, n) for p, n in found.items() if len(p) > 1 and not any(len(q) > len(p) and contains(q, p) for q in same[n])}
+
+
+def test_common_calling_patterns(spark, sf_dir, plain_trips):
+    visits = [[tiploc for tiploc, a, _, d, _ in timed if a is not None or d is not None] for _, timed in plain_trips.values()]
+    visits = [v for v in visits if v]
+    want = {(">".join(p), len(p), n) for p, n in plain_patterns(visits, max(10, -(-len(visits) // 100)))}
+    got = patterns.common_calling_patterns(spark, sf_dir).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 10
+
+
+def test_patterns_of_places_called_at_twice(spark):
+    """Made-up trips over few places, so that places repeat and many patterns contain each other."""
+    rng = random.Random(3)
+    visits = [[rng.choice("xyz") for _ in range(rng.randint(0, 7))] for _ in range(40)]
+    frame = spark.createDataFrame([(v,) for v in visits] + [(None,)], "places array<string>")
+    got = patterns.closed_patterns(frame, 4, 0).collect()
+    assert {(tuple(r["places"]), r["n_trips"]) for r in got} == plain_patterns(visits, 4)
+    assert patterns.closed_patterns(frame.limit(3)).collect() == patterns.closed_patterns(frame.limit(0)).collect() == []
