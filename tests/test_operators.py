@@ -139,3 +139,12 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r["vertex"]: r["component"] for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_connected_components_of_a_long_chain(spark):
+    names = [f"{i:04d}" for i in range(1500)]
+    random.Random(5).shuffle(names)
+    labels = connected_components(spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string"))
+    assert {tuple(r) for r in labels.collect()} == {(n, "0000") for n in names}
+    # The size that Spark plans with stays that of the labels, however many rounds there were.
+    assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
