@@ -147,3 +147,24 @@ def test_lines_of_files_in_several_blocks(spark, scratch):
         want += [(name, i, line) for i, line in enumerate(lines[:-1] if lines[-1] == "" else lines)]
     for block in (1, 2, 7, 1 << 20):
         assert sorted(map(tuple, scan_text_lines(spark, scratch, block).collect())) == sorted(want)
+
+
+def test_runs_of_a_merge_write_the_tables_once(spark, scratch):
+    folder, target = os.path.join(scratch, "feed"), os.path.join(scratch, "target")
+    stamp = datetime.datetime(2026, 1, 1)
+    tables = {
+        "update_lines": ([(i, i, 0, _schedule("Create", f"A{i % 3}", "2026-01-01", "2026-02-01", points="X" * i)) for i in range(5)],
+                         "line_id bigint, file_id bigint, line_no bigint, value string"),
+        "feed_files": ([(i, f"u{i}", "update", stamp + datetime.timedelta(i)) for i in range(5)],
+                       "file_id bigint, file_name string, feed_kind string, extracted_at timestamp_ntz"),
+        "loaded_service": ([(7, "A0    ", None, None, None, D(2026, 1, 1), D(2026, 1, 9))],
+                           "id bigint, uid string, train_category string, train_service_code string, scheduledayruns string, "
+                           "schedule_start_date date, schedule_end_date date"),
+        "loaded_segment": ([(7, "Y", None, None)], "service_id bigint, tiploc string, departure string, arrival string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    merged = updates.apply_updates_to(spark, folder, target, files_per_run=1)
+    assert sorted((r["uid"], r["id"], r["n_children"]) for r in merged.collect()) == [("A0", 11, 3), ("A1", 12, 4), ("A2", 10, 2)]
+    updates.apply_updates_to(spark, folder, target)   # nothing new: no change
+    assert len(os.listdir(os.path.join(target, updates.SERVICE))) == 1
