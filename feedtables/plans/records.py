@@ -52,7 +52,7 @@ def extract_required_strings(spark: SparkSession, folder: str) -> DataFrame:
     points = json.object_array(F.col("record"), schedules.LOCATIONS_PATH, "tiploc_code")
     return _kept_parsed(spark, folder).select(
         "line_id",
-        F.posexplode(F.transform(points, lambda e: F.coalesce(json.text(e["tiploc_code"]), F.raise_error(message)))),
+        F.posexplode(F.transform(points, lambda e: F.coalesce(e["tiploc_code"], F.raise_error(message)))),
     ).select("line_id", F.col("pos").cast("int").alias("position"), F.col("col").alias("tiploc_code"))
 
 

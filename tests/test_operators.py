@@ -98,6 +98,13 @@ def test_optional_strings_take_only_json_strings(spark):
     assert got == ["x", None, None, None, "last", None]
 
 
+def test_object_arrays_hold_only_json_strings(spark):
+    df = spark.createDataFrame([('{"l":[{"t":"a","n":5},{"t":7},{"t":null,"n":"5"},{"t":{"u":"b"},"n":["c"]}]}',)], "value string")
+    points = json.parse_lines(df).select(json.object_array(F.col("record"), "l", "t", "n").alias("l"))
+    assert points.schema["l"].dataType.simpleString() == "array<struct<t:string,n:string>>"
+    assert [tuple(e) for e in points.first()["l"]] == [("a", None), (None, None), (None, "5"), (None, None)]
+
+
 def test_object_arrays_need_objects_only(spark):
     rows = ['{"l":[{"t":"A"},{"t":"B"}]}', '{"l":[{"t":"A"},3]}', '{"l":null}', '{"l":"x"}', "{}", '{"l":[{"t":"A"},null]}']
     df = spark.createDataFrame([(v,) for v in rows], "value string")
