@@ -1,8 +1,8 @@
 """Token ids by a vocabulary of lower-case words, through the tokenizers library.
 
-The vocabulary drops white space and never merges across it, nor from a letter to a full stop or
-comma.  So a text's ids are those of its words in turn, and the library encodes each different word
-once for a worker rather than once for each time that it occurs.  Letters A-Z count as lower case there,
+The vocabulary drops white space and never merges across it, nor from a letter to a full stop,
+comma or most other ASCII signs.  So a text's ids are those of its words in turn, and the library encodes
+each different word once for a worker rather than once for each time that it occurs.  Letters A-Z count as lower case there,
 but for words that hold one of the vocabulary's special strings, which are told apart by case.
 """
 
@@ -24,6 +24,8 @@ VOCABULARY = 49_408
 #: Different words that a worker remembers before it starts afresh, and bytes of text at once.
 REMEMBERED = 2_000_000
 BATCH_BYTES = 4 << 20
+#: New words that the library gets as one text.
+WORDS_IN_LINE = 200
 _known: dict[str, WordIds] = {}
 
 
@@ -36,6 +38,8 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = {t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.last = np.zeros(1 << 16, bool)  # ids that end a run of letters, digits or signs
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -55,6 +59,22 @@ class WordIds:
                 at = lower.find(string, at + 1)
         return hashes
 
+    def _encode_one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for word in ids for i in word], np.uint16), np.array([len(i) for i in ids], np.int64)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, and how many each has.
+
+        One call for a line of words costs half of a call for each.  Where every word is one run, the ids that end runs part them.
+        """
+        lines = [" ".join(words[k : k + WORDS_IN_LINE]) for k in range(0, len(words), WORDS_IN_LINE)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.uint16), *[np.array(e.ids, np.uint16) for e in encoded]])
+        ends = np.flatnonzero(self.last[ids]) + 1
+        # Each word has at least one run, so equal numbers mean one each.
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_one_by_one(words)
+
     def encode(self, texts: pa.Array, end: int) -> list[bytes]:
         """The ids of each text, and ``end`` after them, as little-endian 16-bit numbers."""
         words = find_words(texts, punctuation=True)
@@ -68,11 +88,15 @@ class WordIds:
         new = np.flatnonzero(~known)
         if len(new):
             data, first = words.data.tobytes(), order[begins[new]]
-            spelled = [data[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])]
-            ids = [np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-            places = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids])])
-            self.ids = np.concatenate([self.ids, *ids])
+            spelled = [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            letters = np.array([word.lower().isalpha() for word in spelled])  # lower case may part a letter from its mark
+            plain, mixed = np.flatnonzero(letters), np.flatnonzero(~letters)
+            ids, sizes = self.encode_words([spelled[k] for k in plain.tolist()])
+            others, other_sizes = self._encode_one_by_one([spelled[k] for k in mixed.tolist()])
+            places = np.empty(len(new), np.int64)
+            places[np.concatenate([plain, mixed])] = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(new))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([sizes, other_sizes]))])
+            self.ids = np.concatenate([self.ids, ids, others])
             self.keys, self.place = np.insert(self.keys, at[new], keys[new]), np.insert(self.place, at[new], places)
             at = np.searchsorted(self.keys, keys)
         place = self.place[at][index] if len(keys) else np.empty(0, np.int64)

@@ -21,7 +21,7 @@ _LOWER[65:91] += 32
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
 _IS_STOP = np.zeros(256, bool)
-_IS_STOP[list(b".,;:!?")] = True
+_IS_STOP[list(b".,;:!?\"#$%&'()*+-/=@[]_")] = True
 # Random 64-bit value of each byte; white space is worth nothing, so it may trail a word.
 _VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LINE_VALUE = _VALUE.copy()

@@ -185,6 +185,34 @@ def test_special_strings_are_told_apart_by_case():
         known = word_tokens.WordIds(path)
 
 
+class CountingTokenizer:
+    """Counts the texts that the library is asked to encode."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_encoded_by_the_line():
+    from tokenizers import Tokenizer
+
+    path, r = token_files.tokenizer_file(), np.random.default_rng(5)
+    whole, known = Tokenizer.from_file(path), word_tokens.WordIds(path)
+    known.tokenizer = counting = CountingTokenizer(known.tokenizer)
+    plain = ["".join(r.choice(list("abcdeéßÇF"), 9)) + r.choice(["", ".", "$$$", "'s", "_)"]) for _ in range(3000)]
+    signs = ["don't", "a''s", "x<|y", "e=\u0338a", "a-\u0301b", "3a4'll", "naïve…no", "x\u00a0y#1", "A_b", "q'S", "é's!"]
+    # Letters that the vocabulary's normal form turns into a letter and a mark.
+    split = ["\ufb1d", "İstanbul", "ab"]
+    for words in (plain, signs, split, plain + signs + split):
+        (ids,) = known.encode(pa.array([" ".join(words)]), 1)
+        assert np.frombuffer(ids, "<u2").tolist() == [*whole.encode(" ".join(words), add_special_tokens=False).ids, 1]
+        if words is plain:
+            assert counting.texts < len(plain) / 2
+
+
 def test_byte_ids_equal_those_of_the_whole_text(spark):
     encoding = byte_bpe.load(byte_bpe.ranks_file())
     long_ = ["word's end.  " * 20_000, "ab  " + " " * 70_000 + "x y" * 30_000, "\n " * 70_000, "é1" * 80_000]
